@@ -78,6 +78,10 @@ where serial is not null and res_seq is not null and x is not null and y is not
 
 INGEST_PDB_ATOMS_SQL = ATOMS_SQL
 
+STREAM_ATOMS_SQL = f"""
+select structure_id, line_no, model, record, serial, name, res_name, chain, res_seq, x, y, z from ({ATOMS_SQL})
+"""
+
 
 def ingest_pdb_headers(spark: SparkSession, base: str) -> DataFrame:
     """One summary row per raw structure file."""
