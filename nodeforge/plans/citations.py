@@ -205,23 +205,25 @@ select x1.paper_id, x1.x as x1, x2.x as x2, x3.x as x3 from x1 join x2 using (pa
 """
 
 
-def normalize_paper_features(spark: SparkSession, base: str) -> DataFrame:
-    """Shift 0/1 word vectors by the global minimum and divide rows by max(row sum, 1).
+def normalized_word_features(papers: DataFrame) -> DataFrame:
+    """Sparse ``(paper_id, word, value)``: 0/1 word vectors shifted by the global minimum, rows divided by max(sum, 1).
 
     The minimum entry is 0 unless every paper holds all 1000 words; it is
-    found with one aggregate.  Output is sparse: non-zero entries only.
+    found with one aggregate.  Only non-zero entries are returned.
     """
-    p = Tables(spark, base).papers
     words = F.filter(distinct_words(F.col("words")), lambda w: (w >= 0) & (w < N_WORDS))
-    rows = p.select("paper_id", words.alias("ws"))
+    rows = papers.select("paper_id", words.alias("ws"))
     m = rows.agg(F.min(F.when(F.size("ws") == N_WORDS, F.lit(1)).otherwise(F.lit(0))).alias("m")).first()["m"] or 0
-    n = F.size("ws")
-    denom = F.greatest(n - F.lit(N_WORDS * m), F.lit(1))
-    value = F.lit(1.0 - m) / denom
-    out = rows.select("paper_id", F.explode("ws").alias("word"), value.alias("value"))
+    denom = F.greatest(F.size("ws") - F.lit(N_WORDS * m), F.lit(1))
+    out = rows.select("paper_id", F.explode("ws").alias("word"), (F.lit(1.0 - m) / denom).alias("value"))
     return out.where(F.col("value") != 0).select("paper_id", F.col("word").cast("int"), "value")
 
 
+def normalize_paper_features(spark: SparkSession, base: str) -> DataFrame:
+    """Row-normalised paper word features after shifting by the global minimum (sparse)."""
+    return normalized_word_features(Tables(spark, base).papers)
+
+
 NORMALIZE_PAPER_FEATURES_SQL = """
 with w as (select paper_id, coalesce(list_distinct(list_filter(words, lambda x: x between 0 and 999)), []) as ws from papers),
 m as (select coalesce(min(case when len(ws) = 1000 then 1 else 0 end), 0) as m from w)
