@@ -349,14 +349,17 @@ def draw_negatives(
     film_idx: DataFrame,
     seed: int = 42,
     max_rounds: int = 5,
+    first_draws: int = 4,
 ) -> tuple[DataFrame, dict[str, int]]:
     """One non-link per positive in each split, by seeded film draws per positive.
 
-    Round ``r`` draws ``2**r`` candidate films per positive (keeping the
-    user), drops every pair that is a positive of any split and every repeat,
-    and trims each split to its number of positives by candidate hash.
-    Rounds stop once no split falls short; the shortfall per split is
-    returned (all zero normally).
+    Round ``r`` draws ``first_draws * 2**r`` candidate films per positive
+    (keeping the user), drops every pair that is a positive of any split and
+    every repeat, and trims each split to its number of positives by
+    candidate hash.  Rounds stop once no split falls short, which with four
+    first draws is almost always after one round; the shortfall per split is
+    returned (all zero normally).  The chosen pairs are persisted, so jobs
+    reading them do not repeat the draws.
     """
     need = {r["split"]: r["n"] for r in positives.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_films = film_idx.count()
@@ -364,8 +367,9 @@ def draw_negatives(
     candidates = None
     attempts = 0
     shortfall = dict(need)
+    chosen = None
     for r in range(max_rounds):
-        k = 2 ** r
+        k = first_draws * 2 ** r
         drawn = positives.select(
             "split", "user_id", F.col("film_id").alias("_src_film"),
             F.explode(F.sequence(F.lit(attempts), F.lit(attempts + k - 1))).alias("_a"),
@@ -384,8 +388,10 @@ def draw_negatives(
         ranked = global_rank(best, ["_hn", "user_id", "film_id"], "_r", partition_by=["split"],
                              bucket=hash_bucket(F.col("_hn")))
         limits = positives.sparkSession.createDataFrame(list(need.items()), "split string, _need long")
-        chosen = ranked.join(F.broadcast(limits), "split").where(F.col("_r") < F.col("_need"))
-        chosen = chosen.select("split", "user_id", "film_id")
+        chosen_now = ranked.join(F.broadcast(limits), "split").where(F.col("_r") < F.col("_need"))
+        if chosen is not None:
+            chosen.unpersist()
+        chosen = chosen_now.select("split", "user_id", "film_id").persist()
         got = {row["split"]: row["n"] for row in chosen.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         shortfall = {s: need[s] - got.get(s, 0) for s in need}
         if all(v <= 0 for v in shortfall.values()):
@@ -436,7 +442,8 @@ def held_out_link_auc(spark: SparkSession, base: str) -> DataFrame:
     """AUC per split of genre-profile similarity scores on held-out user-film links."""
     t = Tables(spark, base)
     parts = link_split(known_pairs(t.ratings, t.films), t.films)
-    scored = profile_scores(parts["pairs"], parts["messages"], film_tag_rows(t.films))
+    # the AUC reads the scores twice (quantile bounds, then ranks): keep them
+    scored = profile_scores(parts["pairs"], parts["messages"], film_tag_rows(t.films)).persist()
     return roc_auc(scored, "score", "label", by=["split"])
 
 
