@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from nodeforge.functions.hashing import h, hash_bucket
 from nodeforge.operators.metrics import class_weights as class_weight_table
 from nodeforge.operators.ordering import global_rank
 from nodeforge.sources.tables import Tables
+from nodeforge.training import graphs as GT
 
 N_LABELS = 7
 ATTR_WIDTH = 4
@@ -430,3 +433,54 @@ r as (select *, row_number() over (partition by graph_id order by s desc, node_i
 select graph_id, node_id, rk::int as rank, list_transform(attrs, lambda v: v::double * s) as scaled
 from r where rk <= ceil(n * 0.5)
 """
+
+
+# ---------------------------------------------------------------- per-graph transforms
+
+
+def map_graph_records(records: DataFrame, transform, schema: str | None = None) -> DataFrame:
+    """Apply ``transform`` to every graph record, as a dataset applies a transform on read or before saving.
+
+    ``transform`` takes and returns a dict with the record's fields (``x`` as
+    an (n_nodes x width) array, ``src``/``dst`` as arrays of node positions);
+    it runs in the tasks on Arrow batches, one graph at a time, so a graph
+    never leaves its task.
+    """
+    out_schema = schema or "graph_id long, y int, n_nodes int, x array<double>, src array<int>, dst array<int>"
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                n = int(r.n_nodes)
+                x = np.asarray(r.x, dtype=float).reshape(n, -1) if n else np.zeros((0, 0))
+                g = transform({"graph_id": r.graph_id, "y": r.y, "x": x, "src": np.asarray(r.src, dtype=np.int64),
+                               "dst": np.asarray(r.dst, dtype=np.int64)})
+                rows.append({"graph_id": g["graph_id"], "y": g["y"], "n_nodes": int(len(g["x"])),
+                             "x": np.asarray(g["x"], dtype=float).ravel().tolist(),
+                             "src": np.asarray(g["src"]).astype(int).tolist(), "dst": np.asarray(g["dst"]).astype(int).tolist()})
+            if rows:
+                yield pd.DataFrame(rows)
+
+    return records.mapInPandas(run, out_schema)
+
+
+def normalize_and_undirect(g: dict) -> dict:
+    """Node features divided by their row sum (rows summing to 0 kept) and every edge present in both directions once."""
+    x = g["x"]
+    s = x.sum(axis=1, keepdims=True) if len(x) else np.zeros((0, 1))
+    x = np.divide(x, s, out=np.array(x, dtype=float), where=s != 0)
+    pairs = np.unique(np.concatenate([np.stack([g["src"], g["dst"]], 1), np.stack([g["dst"], g["src"]], 1)]), axis=0) \
+        if len(g["src"]) else np.zeros((0, 2), dtype=np.int64)
+    return {**g, "x": x, "src": pairs[:, 0], "dst": pairs[:, 1]}
+
+
+def map_graphs(spark: SparkSession, base: str) -> DataFrame:
+    """Every labelled graph after a per-graph transform (feature row-normalisation, undirected edges)."""
+    t = Tables(spark, base)
+    attrs = F.transform(F.sequence(F.lit(0), F.lit(ATTR_WIDTH - 1)),
+                        lambda k: F.coalesce(F.get(F.col("attrs"), k).cast("double"), F.lit(0.0)))
+    node_x = t.graph_nodes.select("graph_id", "node_id", F.concat(attrs, V.one_hot(F.col("node_label"), N_LABELS)).alias("x"))
+    graphs = t.graph_labels.select("graph_id", F.col("label").alias("y"), F.lit("all").alias("split"))
+    recs = GT.graph_records(node_x, inner_edges(t.graph_nodes, t.graph_edges), graphs, ATTR_WIDTH + N_LABELS)
+    return map_graph_records(recs.select("graph_id", "y", "n_nodes", "x", "src", "dst"), normalize_and_undirect)

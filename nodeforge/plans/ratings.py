@@ -554,3 +554,41 @@ e as (select entity, row_number() over (order by entity) - 1 as entity_id
 select h.entity_id as head_id, t.rel_id::int as rel_id, tl.entity_id as tail_id
 from t join e h on h.entity = t.head join e tl on tl.entity = t.tail
 """
+
+
+# ---------------------------------------------------------------- caller-supplied link losses
+
+
+def dot_decoder(u: Column, v: Column) -> Column:
+    """Link score as the dot product of two equally long vectors."""
+    return F.aggregate(F.zip_with(u, v, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def bce_with_logits_loss(score: Column, label: Column) -> Column:
+    """Binary cross-entropy of a logit against a 0/1 label, in the overflow-safe form."""
+    return F.greatest(score, F.lit(0.0)) - score * label + F.log1p(F.exp(-F.abs(score)))
+
+
+def link_loss(pairs: DataFrame, left: DataFrame, right: DataFrame, decoder, criterion, by=("split",)) -> DataFrame:
+    """Mean ``criterion(decoder(left_vec, right_vec), label)`` over labelled pairs, per ``by``.
+
+    ``pairs`` has ``user_id``, ``film_id``, ``label`` and ``by``; ``left`` /
+    ``right`` hold ``(user_id, vec)`` / ``(film_id, vec)``.  Decoder and
+    criterion are column functions, so they run inside the JVM plan.
+    """
+    j = pairs.join(left.withColumnRenamed("vec", "_u"), "user_id").join(right.withColumnRenamed("vec", "_v"), "film_id")
+    scored = j.withColumn("score", decoder(F.col("_u"), F.col("_v")))
+    return scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(criterion(F.col("score"), F.col("label").cast("double"))).alias("loss"))
+
+
+def custom_link_loss(spark: SparkSession, base: str) -> DataFrame:
+    """Loss per split of the supervision pairs, scored by the dot product of the start embeddings."""
+    t = Tables(spark, base)
+    pairs = link_split(known_pairs(t.ratings, t.films), t.films)["pairs"]
+    users = pairs.select(F.lit("user").alias("ntype"), F.col("user_id").alias("id")).distinct()
+    films = t.films.select(F.lit("film").alias("ntype"), F.col("film_id").alias("id"))
+    emb = node_embeddings(users.unionByName(films))
+    left = emb.where(F.col("ntype") == "user").select(F.col("id").alias("user_id"), F.col("embedding").alias("vec"))
+    right = emb.where(F.col("ntype") == "film").select(F.col("id").alias("film_id"), F.col("embedding").alias("vec"))
+    return link_loss(pairs, left, right, dot_decoder, bce_with_logits_loss)
