@@ -57,10 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder under the shared checkpoint folder for written tables.
 
+    The folder sits under the configured ``spark.checkpoint.dir`` itself (not
+    under the per-application subfolder Spark makes for RDD checkpoints), so
+    a job restarted in a new application finds what the stopped one wrote.
     ``fresh=True`` appends a unique suffix so that every run writes to its own
     place; otherwise the path is stable, which lets a rerun resume.
     """
-    base = ensure_checkpoint_dir(spark)
+    current = ensure_checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or current
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = os.path.join(base, "nodeforge", *parts)
