@@ -24,6 +24,14 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.where(F.col("u") > F.col("v")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one link downwards, to a node that has none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    ends = ends.union(edges.select("v", F.lit(0), F.lit(1)))
+    seen = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return seen.where("down + up > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (u, v); the root is the smallest node of its component.
 
@@ -32,11 +40,8 @@ def components(links: DataFrame) -> DataFrame:
     only aggregated and joined, never gathered.
     """
     edges = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") > F.col("v")).distinct()
-    edges, before = stored(edges), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before, edges = state, stored(_star(_star(edges, True), False))
+    edges = stored(edges)
+    while not _settled(edges):
+        edges = stored(_star(_star(edges, True), False))
     roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("root"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)

@@ -38,9 +38,8 @@ BANDS, BAND_WIDTH = 25, 5
 COORDINATES = BANDS * BAND_WIDTH
 #: Standard errors of a signature's estimate within which a pair is decided exactly.
 MARGIN = 3.5
-#: Buckets up to this size compare all their members; larger ones compare with hubs, in rounds.
+#: Buckets up to this size compare all their members; in larger ones each member compares with two hubs.
 SMALL_BUCKET = 12
-RANDOM_HUBS = 3
 
 _HASH_BITS = 50
 _OWNER_BITS = 64 - _HASH_BITS
@@ -183,25 +182,45 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return sure.union(exact.select("u", "v"))
 
 
-def _pairs(members: DataFrame, round_: int) -> DataFrame:
-    """Candidate pairs of nodes that share a bucket but not yet a component.
+def _buckets(nodes: DataFrame, bands: int) -> DataFrame:
+    """(node, key, n) for nodes that agree with others in ``bands`` consecutive bands; n is the bucket's size."""
+    width = 2 * BAND_WIDTH
+    parts = [F.substring("signature", b * width + 1, width) for b in range(BANDS)]
+    keys = F.array(*[F.xxhash64(F.lit(b), *[parts[(b + k) % BANDS] for k in range(bands)]) for b in range(BANDS)])
+    members = nodes.select("node", F.explode(keys).alias("key"))
+    return stored(members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket.
 
-    ``members`` has key, node, root and n, the size of the bucket.  Members
-    of a large bucket compare with a few hubs: the one that shares most
-    buckets with others, thus lies nearest to the middle, and random ones.
+    Members of a large bucket compare with two hubs: the one that shares most
+    buckets with others, thus lies nearest to the middle of its group, and
+    the first in a random order.  Both orders are the same in all buckets, so
+    a group has few hubs and the pairs stay in proportion to its members.
     """
-    small = members.where(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.collect_list(F.struct("node", "root")).alias("all"))
+    small = members.where(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.collect_list("node").alias("all"))
     small = small.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
     large = members.where(F.col("n") > SMALL_BUCKET)
     large = large.join(large.groupBy("node").agg(F.sum("n").alias("degree")), "node")
-    me = F.struct("node", "root")
-    hubs = [F.min_by(me, F.xxhash64("node", "key", F.lit(round_ * 100 + i))) for i in range(RANDOM_HUBS)]
-    hubs = large.groupBy("key").agg(F.array(F.max_by(me, F.struct("degree", "node")), *hubs).alias("hubs"))
-    large = large.join(hubs, "key").select(me.alias("a"), F.explode("hubs").alias("b"))
-    return (
-        small.union(large).where(F.col("a.root") != F.col("b.root"))
-        .select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v")).distinct()
+    hubs = large.groupBy("key").agg(
+        F.array(F.max_by("node", F.struct("degree", "node")), F.min_by("node", F.xxhash64("node"))).alias("hubs")
     )
+    return small.union(large.join(hubs, "key").select("node", F.explode("hubs")))
+
+
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Pairs (u, v) of nodes to compare.
+
+    Large buckets hold many texts that are alike but not enough.  Their members
+    are dealt once more by two bands together: whoever still meets there is
+    most likely similar, so that the few comparisons of each text find a link
+    if it has any.
+    """
+    coarse = _buckets(nodes, 1)
+    crowded = coarse.where(F.col("n") > SMALL_BUCKET).select("node").distinct()
+    pairs = _pairs(coarse).union(_pairs(_buckets(nodes.join(crowded, "node"), 2))).where("a != b")
+    return pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -215,28 +234,8 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.count("*").alias("n"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))  # stable, as it is written
 
-    width = 2 * BAND_WIDTH
-    band = F.explode(F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)]))
-    members = nodes.select("node", band.alias("key"))
-    members = stored(members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
-
-    roots, round_ = None, 0
-    while True:
-        if roots is None:
-            still = members.withColumn("root", F.col("node"))
-        else:  # large buckets whose members still belong to several components
-            still = members.where(F.col("n") > SMALL_BUCKET).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            several = still.groupBy("key").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b").select("key")
-            still = still.join(several, "key")
-        found = stored(_linked(_pairs(still, round_), nodes, texts))
-        if found.isEmpty():
-            break
-        roots = stored(components(found if roots is None else found.union(roots.select("node", "root"))))
-        round_ += 1
-
+    roots = components(_linked(_candidates(nodes), nodes, texts))
     labels = nodes.select("node", "digest", "doc_id", "n")
-    if roots is None:
-        return signed, labels.select("digest", "doc_id", "n", F.lit(True).alias("first"), F.col("doc_id").alias("class_id"))
     rank = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
     linked = labels.join(roots, "node")
     heads = linked.groupBy("root").agg(F.min(rank).alias("head"))
