@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nodeforge.llm.storage import bound_batches
 from nodeforge.llm.words import chunks, code_points, letter_table, mix, spans
 from nodeforge.operators.ordering import join_small
 
@@ -184,6 +185,7 @@ def languages_of(docs: DataFrame, model: LanguageModel | None, text: str = "text
     the runs of words of one language.  A null text, one without letters, and
     any text if there is no model are ``und`` with score 0.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(LABELS)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nodeforge.llm.components import components
-from nodeforge.llm.storage import stored
+from nodeforge.llm.storage import bound_batches, stored
 from nodeforge.llm.words import chunks, mix, visible_table, word_hashes
 from nodeforge.operators.ordering import join_small
 
@@ -229,6 +229,7 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``doc_id`` is the smallest among equal texts; ``first`` tells whether the
     digest holds the document that stands for its class.
     """
+    bound_batches(docs.sparkSession)
     texts = _texts(docs)
     signed = stored(texts.mapInArrow(_sign, "doc_id long, digest binary, signature binary"))
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.count("*").alias("n"))

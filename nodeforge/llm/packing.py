@@ -19,14 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nodeforge.llm.storage import stored
+from nodeforge.llm.storage import bound_batches, stored
 from nodeforge.llm.tokens import tokenizer, vocabulary_path
 from nodeforge.llm.words import chunks
 
 WINDOW = 2048
 END_ID = 1
 #: A shard closes at this many leftovers.
-SHARD_DOCUMENTS = 4096
+SHARD_DOCUMENTS = 2048
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 
@@ -163,6 +163,7 @@ def pack_sequences(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | N
     or have none, are packed like any others.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     cut = _cut(vocabulary_path(tokenizer_dir), window)
     pieces = stored(docs.select("doc_id", "text").mapInArrow(cut, PIECES), compression="zstd")
     full = F.length("ids") == 4 * window

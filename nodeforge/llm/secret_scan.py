@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nodeforge.llm.storage import bound_batches
+
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")  # a shorter run never holds a match
@@ -117,6 +119,7 @@ def redacted(text: Column | str, mask: str = "[SECRET]") -> Column:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with their secrets masked; ``n_chars``, if there, follows the text."""
+    bound_batches(docs.sparkSession)
     out = docs.withColumn("text", redacted("text"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))

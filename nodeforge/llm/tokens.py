@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?#$%&*]*")
 _MARKS = re.compile("([.,;:!?#$%&*]+)")

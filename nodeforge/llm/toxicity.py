@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nodeforge.llm.storage import bound_batches
 from nodeforge.llm.words import chunks, letter_table, word_hashes
 
 TERM_BITS = 18
@@ -118,6 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     labelled more than once counts as toxic if any of its labels says so.
     Returns None when no labelled text is found.
     """
+    bound_batches(docs.sparkSession)
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     marked = (marked if train is None else marked.where(train)).groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     n = marked.count()
@@ -140,6 +142,7 @@ def toxicity_score(docs: DataFrame, model: FactorizationMachine | None, text: st
     """Probability (0 to 1) that a text of ``docs`` is toxic; 0 without a model.  A null text counts as empty."""
     if model is None:
         return F.lit(0.0)
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

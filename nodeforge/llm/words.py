@@ -1,6 +1,6 @@
 """Hashes of the words of many texts at once, as NumPy arrays.
 
-Texts are joined in chunks of about a million characters, so memory stays
+Texts are joined in chunks of about 250,000 characters, so memory stays
 bounded however many rows an Arrow batch holds; one text is never split.
 """
 
@@ -11,7 +11,7 @@ from functools import cache
 
 import numpy as np
 
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 _K = np.uint64(0x9E3779B97F4A7C15)
 _K_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -46,7 +46,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of an odd multiplier and of its inverse modulo 2**64."""
-    size = 1 << max(20, int(n - 1).bit_length())
+    size = 1 << max(18, int(n - 1).bit_length())
     if size > 1 << 24:  # a single huge text: not worth keeping
         return _powers.__wrapped__(n)
     return _powers(size)
