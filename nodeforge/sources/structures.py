@@ -59,9 +59,10 @@ def pdb_atom_records(pdb: DataFrame) -> DataFrame:
 
 
 def _unreadable_reason():
+    absent = lambda c: F.col(c).isNull() | F.isnan(c)
     return (
         F.when(F.col("serial").isNull(), "serial").when(F.col("res_seq").isNull(), "res_seq")
-        .when(F.col("x").isNull(), "x").when(F.col("y").isNull(), "y").when(F.col("z").isNull(), "z")
+        .when(absent("x"), "x").when(absent("y"), "y").when(absent("z"), "z")
     )
 
 

@@ -1,8 +1,8 @@
 """Rating streams: exact-repeat removal and late-aware daily counts per film.
 
-Rows arrive in order of ``received_at``.  Exact repeats carry the same
-``received_at`` as their first copy, so deduplication state keyed by the whole
-row can be evicted once the watermark on ``received_at`` has passed it.
+Files may arrive in any order, so no row is ever too old to count: the state
+that removes repeats keeps every distinct row.  It is kept on the executors'
+disks, split by the whole row, and saved with the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from nodeforge.plans.ratings import RATING_COLUMNS
 from nodeforge.session import work_dir
-from nodeforge.streaming.common import run_until_caught_up, table_stream
+from nodeforge.sources.tables import SCHEMAS
+from nodeforge.streaming.common import read_if_written, run_until_caught_up, table_stream
 
 LATE_SECONDS = 7 * 24 * 3600
-DEDUP_HORIZON = "7 days"
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def distinct_rows(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Each distinct rating row once; state older than ``horizon`` behind the newest arrival is dropped."""
-    return stream.withWatermark("received_at", horizon).dropDuplicates(RATING_COLUMNS)
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct rating row once, whatever the order of arrival."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    return stream.dropDuplicates(RATING_COLUMNS)
 
 
 def dedup_ratings_stream(stream: DataFrame, out: str) -> None:
@@ -72,12 +74,8 @@ def stream_film_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Ratings per film and day from a stream, rows arriving over seven days late set aside."""
     out = work_dir(spark, "stream_film_daily_counts", fresh=True)
     daily_counts_stream(table_stream(spark, base, "ratings"), out)
-    import os
-
-    if not os.path.exists(f"{out}/counted"):
-        empty = spark.createDataFrame([], "user_id long, film_id long, rating double, rated_at timestamp, received_at timestamp")
-        return daily_counts(empty)
-    return daily_counts(spark.read.parquet(f"{out}/counted").select(*RATING_COLUMNS))
+    empty = spark.createDataFrame([], SCHEMAS["ratings"])
+    return daily_counts(read_if_written(spark, f"{out}/counted", empty).select(*RATING_COLUMNS))
 
 
 STREAM_FILM_DAILY_COUNTS_SQL = """
