@@ -71,7 +71,10 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{kind}") for kind in KINDS]
     base = F.filter("_spans", lambda s: s["kind"] != "novel")
     return rows.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("_spans")).alias("spans"))
 
