@@ -396,7 +396,7 @@ def diff_structures(spark: SparkSession, base: str, tol_nm: float = 0.0015) -> D
     lines = _lines(spark, base)
     atoms = S.pdb_atoms(lines)[0]
     gro = S.gro_atoms(lines)
-    both = atoms.select("structure_id").distinct().join(gro.select("structure_id").distinct(), "structure_id")
+    both = S.structure_ids(lines, ".pdb").join(S.structure_ids(lines, ".gro"), "structure_id")
     raw = atoms.where((F.col("record") == "ATOM") & (F.col("model") == 1) & (F.col("alt_loc").isNull() | (F.col("alt_loc") == "A")))
     raw = raw.join(both, "structure_id", "left_semi").select(
         "structure_id", "res_seq", "name", "line_no", (F.col("x") / 10).alias("x"), (F.col("y") / 10).alias("y"), (F.col("z") / 10).alias("z"))
@@ -418,7 +418,9 @@ def diff_structures(spark: SparkSession, base: str, tol_nm: float = 0.0015) -> D
 
 DIFF_STRUCTURES_SQL = f"""
 with g as ({GRO_SQL}), a as ({ATOMS_SQL}),
-both_ids as (select distinct structure_id from a where structure_id in (select structure_id from g)),
+files as (select distinct regexp_extract(path, '([^/]*)[.](pdb|gro)$', 1) as structure_id, right(path, 4) as suffix
+          from structure_lines where path like '%.pdb' or path like '%.gro'),
+both_ids as (select structure_id from files group by structure_id having count(*) = 2),
 r as (select structure_id, res_seq, name, arg_min(x / 10, line_no) as rx, arg_min(y / 10, line_no) as ry, arg_min(z / 10, line_no) as rz
       from a where record = 'ATOM' and model = 1 and (alt_loc is null or alt_loc = 'A') and structure_id in (select * from both_ids)
       group by all),

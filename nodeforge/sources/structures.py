@@ -29,6 +29,12 @@ def file_lines(lines: DataFrame, suffix: str, drop_suffix: str | None = None) ->
     return d.select("path", "line_no", strip_cr(F.col("line")).alias("line"), sid.alias("structure_id"))
 
 
+def structure_ids(structure_lines: DataFrame, suffix: str) -> DataFrame:
+    """The structures that have a file ending ``suffix``, whatever it holds."""
+    files = structure_lines.where(F.col("path").endswith(suffix)).select("path").distinct()
+    return files.select(F.regexp_replace(file_name(F.col("path")), f"{suffix.replace('.', '[.]')}$", "").alias("structure_id")).distinct()
+
+
 def pdb_lines(structure_lines: DataFrame) -> DataFrame:
     """PDB lines with ``record`` (columns 1-6 trimmed) and ``model`` (latest MODEL above, else 1)."""
     d = file_lines(structure_lines, ".pdb").withColumn("record", F.trim(cols(F.col("line"), 1, 6)))
