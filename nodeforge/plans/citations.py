@@ -7,17 +7,15 @@ papers is stored in both directions and a self-citation becomes one loop.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodeforge.functions.hashing import h
 from nodeforge.operators import graph as G
 from nodeforge.operators.metrics import class_weights
 from nodeforge.operators.ordering import global_rank
-from nodeforge.session import work_dir
-from nodeforge.sources.tables import Tables
+from nodeforge.session import content_dir
+from nodeforge.sources.tables import Tables, read_if_written, rewritten
 
 N_WORDS = 1000
 SPLITS = ("train", "val", "test")
@@ -65,12 +63,13 @@ def citation_edges(papers: DataFrame, cites: DataFrame) -> DataFrame:
     return G.undirected(known_cites(papers, cites), "citing", "cited")
 
 
-def citation_nodes(papers: DataFrame, cites: DataFrame) -> DataFrame:
+def citation_nodes(papers: DataFrame, cites: DataFrame, *more: Column) -> DataFrame:
+    """Papers with class, split, word count and degree, and ``more`` columns made from theirs."""
     p = paper_table(papers)
     nodes = p.join(F.broadcast(topic_classes(papers)), "topic", "left")
     deg = citation_edges(papers, cites).groupBy(F.col("src").alias("paper_id")).agg(F.count(F.lit(1)).alias("out_degree"))
     return nodes.join(deg, "paper_id", "left").select(
-        "paper_id", "y", "split", F.col("n_words").cast("int"), F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree")
+        "paper_id", "y", "split", F.col("n_words").cast("int"), F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"), *more
     )
 
 
@@ -85,8 +84,7 @@ def write_citation_graph(spark: SparkSession, base: str, out: str) -> None:
     t = Tables(spark, base)
     words = distinct_words(F.col("words"))
     vec = F.transform(F.sequence(F.lit(0), F.lit(N_WORDS - 1)), lambda k: F.array_contains(words, k).cast("double"))
-    nodes = citation_nodes(t.papers, t.cites).join(t.papers.select("paper_id", vec.alias("x")), "paper_id")
-    nodes.write.mode("overwrite").parquet(f"{out}/nodes")
+    citation_nodes(t.papers, t.cites, vec.alias("x")).write.mode("overwrite").parquet(f"{out}/nodes")
     citation_edges(t.papers, t.cites).write.mode("overwrite").parquet(f"{out}/edges")
     dangling_cites(t.papers, t.cites).write.mode("overwrite").parquet(f"{out}/dangling")
 
@@ -166,16 +164,11 @@ def multi_hop_propagation(
     results = []
     cur = x0
     for t in range(1, rounds + 1):
-        path = os.path.join(store, f"round={t}") if store else None
-        if path and os.path.exists(os.path.join(path, "_SUCCESS")):
-            nxt = spark.read.parquet(path)
-        else:
+        path = f"{store}/round={t}"
+        nxt = read_if_written(spark, path) if store else None
+        if nxt is None:
             nxt = G.propagate(weighted_edges, cur, "paper_id", "x", "x")
-            if path:
-                nxt.write.mode("overwrite").parquet(path)
-                nxt = spark.read.parquet(path)
-            else:
-                nxt = nxt.checkpoint(eager=True)
+            nxt = rewritten(nxt, path) if store else nxt.checkpoint(eager=True)
         results.append(nxt)
         cur = nxt
     return results
@@ -186,7 +179,7 @@ def multi_hop_feature_propagation(spark: SparkSession, base: str, rounds: int =
     t = Tables(spark, base)
     w = gcn_graph(t.papers, t.cites).select("src", "dst", "weight").persist()
     x0 = paper_table(t.papers).select("paper_id", F.col("n_words").cast("double").alias("x"))
-    store = work_dir(spark, "multi_hop", fresh=True)
+    store = content_dir(spark, "multi_hop", [t.papers, t.cites])
     xs = multi_hop_propagation(w, x0, rounds, store)
     out = xs[0].withColumnRenamed("x", "x1")
     for i, x in enumerate(xs[1:], start=2):
@@ -432,8 +425,7 @@ def build_citation_link_graph(spark: SparkSession, base: str) -> DataFrame:
 
 def write_citation_link_graph(spark: SparkSession, base: str, out: str) -> None:
     t = Tables(spark, base)
-    pairs = citation_link_pairs(t.papers, t.cites)
-    pairs.write.mode("overwrite").parquet(f"{out}/links")
+    pairs = rewritten(citation_link_pairs(t.papers, t.cites), f"{out}/links")
     nodes = pairs.select(F.col("a").alias("paper_id")).unionByName(pairs.select(F.col("b").alias("paper_id"))).distinct()
     nodes.write.mode("overwrite").parquet(f"{out}/nodes")
 

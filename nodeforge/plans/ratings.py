@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nodeforge.functions.hashing import h, hash_bucket, key_text, standard_normal
 from nodeforge.operators.metrics import roc_auc
 from nodeforge.operators.ordering import global_rank
-from nodeforge.sources.tables import Tables
+from nodeforge.sources.tables import Tables, rewritten
 
 RATING_COLUMNS = ["user_id", "film_id", "rating", "rated_at", "received_at"]
 SPLITS = ("train", "val", "test")
@@ -206,15 +206,15 @@ def film_feature_rows(films: DataFrame) -> DataFrame:
     return rows.join(vocab, "tag")
 
 
-def write_rating_graph(spark: SparkSession, base: str, out: str) -> dict[str, int]:
-    """Write node id maps per type, sparse film features and the edge table per relation."""
+def write_rating_graph(spark: SparkSession, base: str, out: str) -> None:
+    """Write node id maps per type, sparse film features, the edge table per relation and the count of dropped rows."""
     t = Tables(spark, base)
     g = rating_graph(t.ratings, t.films)
-    g["users"].write.mode("overwrite").parquet(f"{out}/nodes/ntype=user")
-    g["films"].write.mode("overwrite").parquet(f"{out}/nodes/ntype=film")
+    g["users"] = rewritten(g["users"], f"{out}/nodes/ntype=user")
+    g["films"] = rewritten(g["films"], f"{out}/nodes/ntype=film")
     film_feature_rows(t.films).join(g["films"], "film_id").write.mode("overwrite").parquet(f"{out}/film_features")
     typed_edges(g).write.mode("overwrite").partitionBy("rel").parquet(f"{out}/edges")
-    return {"dropped_unknown_film": g["dropped"].count()}
+    g["dropped"].agg(F.count(F.lit(1)).alias("unknown_film")).write.mode("overwrite").parquet(f"{out}/dropped")
 
 
 _FILM_IDX_SQL = "select film_id, row_number() over (order by film_id) - 1 as film_idx from films"

@@ -8,13 +8,13 @@ compare and summarise every structure of the corpus in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodeforge.functions.text import field, int_field
 from nodeforge.operators import molecules as Mol
 from nodeforge.sources import structures as S
-from nodeforge.sources.tables import Tables
+from nodeforge.sources.tables import Tables, rewritten
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +38,7 @@ def merge_atoms(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def write_pdb_atoms(spark: SparkSession, base: str, out: str) -> None:
     """Write the atom table and the quarantine; a rerun overwrites, so re-deliveries add nothing."""
     atoms, quarantine = S.pdb_atoms(_lines(spark, base))
-    atoms.write.mode("overwrite").partitionBy("model").parquet(f"{out}/atoms")
+    atoms.write.mode("overwrite").parquet(f"{out}/atoms")
     quarantine.write.mode("overwrite").parquet(f"{out}/atoms_quarantine")
 
 
@@ -147,7 +147,7 @@ def ingest_gro_structures(spark: SparkSession, base: str) -> DataFrame:
 
 def write_gro_structures(spark: SparkSession, base: str, out: str) -> None:
     atoms, files = S.gro_files(_lines(spark, base))
-    atoms.write.mode("overwrite").parquet(f"{out}/gro_atoms")
+    atoms = rewritten(atoms, f"{out}/gro_atoms")
     files.write.mode("overwrite").parquet(f"{out}/gro_boxes")
     counted = atoms.groupBy("structure_id").agg(F.count(F.lit(1)).alias("present"))
     files.join(counted, "structure_id", "left").where(
@@ -526,6 +526,18 @@ def residue_graphs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {"graphs": graphs, "nodes": pos.select("structure_id", "node", "chain", "res_seq", "res_name", "ss"), "edges": edges}
 
 
+RESIDUE_NAMES = (
+    "ALA", "ARG", "ASN", "ASP", "CYS", "GLN", "GLU", "GLY", "HIS", "ILE",
+    "LEU", "LYS", "MET", "PHE", "PRO", "SER", "THR", "TRP", "TYR", "VAL",
+)
+
+
+def residue_one_hot(name: Column) -> Column:
+    """One 1.0 at the amino acid's place among ``RESIDUE_NAMES``; the last place is for all other names."""
+    known = [F.when(name == r, 1.0).otherwise(0.0) for r in RESIDUE_NAMES]
+    return F.array(*known, F.when(name.isin(*RESIDUE_NAMES), 0.0).otherwise(1.0))
+
+
 def residue_contact_graphs(spark: SparkSession, base: str) -> DataFrame:
     """Directed CA contact edges (< 8 angstrom) between residues of every raw structure."""
     return residue_graphs(spark, base)["edges"]
@@ -613,21 +625,23 @@ def prepared_structures(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 def prepare_structures_for_simulation(spark: SparkSession, base: str) -> DataFrame:
     """Whole preparation per raw structure: atoms kept, waters removed, box side and restraint count."""
     parts = prepared_structures(spark, base)
-    a = parts["atoms"]
-    per = a.groupBy("structure_id").agg(
+    return preparation_summary(parts["atoms"], parts["waters"])
+
+
+def preparation_summary(atoms: DataFrame, waters: DataFrame) -> DataFrame:
+    """Per structure: atoms kept, waters removed, box side and restraint count."""
+    per = atoms.groupBy("structure_id").agg(
         F.count(F.lit(1)).alias("n_atoms"), F.first("side").alias("side"),
         F.count_if(~Mol.is_hydrogen(F.col("name"))).alias("n_restraints"),
     )
-    out = per.join(parts["waters"], "structure_id", "left")
+    out = per.join(waters, "structure_id", "left")
     return out.select("structure_id", "n_atoms", F.coalesce("n_waters_removed", F.lit(0)).alias("n_waters_removed"), "side", "n_restraints")
 
 
-def write_prepared_structures(spark: SparkSession, base: str, out: str) -> None:
-    """Write prepared structure text, restraint files and the quarantine; reruns overwrite."""
+def write_prepared_structures(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write prepared structure text, restraint files and the quarantine; reruns overwrite.  Returns the summary."""
     parts = prepared_structures(spark, base)
-    a = parts["atoms"]
-    from pyspark.sql import Window
-
+    a = rewritten(parts["atoms"], f"{out}/atoms")
     numbered = a.withColumn("atom_index", F.row_number().over(Window.partitionBy("structure_id").orderBy("line_no")))
     write_text_documents(gro_text(numbered), f"{out}/gro")
     restr = numbered.where(~Mol.is_hydrogen(F.col("name"))).select(
@@ -635,6 +649,7 @@ def write_prepared_structures(spark: SparkSession, base: str, out: str) -> None:
         F.lit(1000.0).alias("fx"), F.lit(1000.0).alias("fy"), F.lit(1000.0).alias("fz"))
     write_restraints(restr, f"{out}/posre")
     parts["quarantine"].write.mode("overwrite").parquet(f"{out}/quarantine")
+    return rewritten(preparation_summary(a, parts["waters"]), f"{out}/summary")
 
 
 PREPARE_STRUCTURES_FOR_SIMULATION_SQL = f"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
-import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,20 +57,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
+def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint folder for written tables.
 
     The folder sits under the configured ``spark.checkpoint.dir`` itself (not
     under the per-application subfolder Spark makes for RDD checkpoints), so
     a job restarted in a new application finds what the stopped one wrote.
-    ``fresh=True`` appends a unique suffix so that every run writes to its own
-    place; otherwise the path is stable, which lets a rerun resume.
     """
     current = ensure_checkpoint_dir(spark)
     base = spark.conf.get("spark.checkpoint.dir", None) or current
     if base.startswith("file:"):
         base = base[len("file:"):]
-    path = os.path.join(base, "nodeforge", *parts)
-    if fresh:
-        path = os.path.join(path, uuid.uuid4().hex)
-    return path
+    return os.path.join(base, "nodeforge", *parts)
+
+
+def output_dir(spark: SparkSession, job: str, base: str) -> str:
+    """The folder of a job's tables or stream state for the input folder ``base``, the same in every session."""
+    return work_dir(spark, job, hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16])
+
+
+def content_mark(table: DataFrame) -> str:
+    """Schema, row count and sum of row hashes: equal for the same rows in any order, different once a row changes."""
+    row = table.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)")).alias("s")).first()
+    return f"{table.schema.simpleString()}:{row['n']}:{row['s']}"
+
+
+def content_dir(spark: SparkSession, job: str, tables: list[DataFrame], **settings) -> str:
+    """Folder of one job over the content of its tables, with its settings.
+
+    The same job over the same rows finds its earlier checkpoints here and
+    resumes from the last saved step instead of starting again; once a row or a
+    setting changes, it starts anew.
+    """
+    marks = [*map(content_mark, tables), *(f"{k}={v}" for k, v in sorted(settings.items()))]
+    return work_dir(spark, job, hashlib.sha1("\n".join(marks).encode()).hexdigest()[:16])

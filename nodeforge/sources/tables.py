@@ -7,6 +7,7 @@ the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,3 +59,22 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def rewritten(df: DataFrame, path: str, *folders: str) -> DataFrame:
+    """``df`` written to ``path``, in place of what an earlier run wrote there, and read back.
+
+    ``folders`` names columns whose values have a folder each.
+    """
+    df.write.mode("overwrite").partitionBy(*folders).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` in any file system; None if nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodeforge.plans.ratings import RATING_COLUMNS
-from nodeforge.session import work_dir
-from nodeforge.sources.tables import SCHEMAS
-from nodeforge.streaming.common import read_if_written, run_until_caught_up, table_stream
+from nodeforge.session import output_dir
+from nodeforge.sources.tables import SCHEMAS, read_if_written
+from nodeforge.streaming.common import run_until_caught_up, table_stream
 
 LATE_SECONDS = 7 * 24 * 3600
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +33,7 @@ def dedup_ratings_stream(stream: DataFrame, out: str) -> None:
 
 def stream_rating_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Distinct rating rows emitted once each by a checkpointed stream."""
-    out = work_dir(spark, "stream_rating_dedup", fresh=True)
+    out = output_dir(spark, "stream_rating_dedup", base)
     dedup_ratings_stream(table_stream(spark, base, "ratings"), out)
     return spark.read.parquet(f"{out}/rows").select(*RATING_COLUMNS)
 
@@ -72,10 +72,12 @@ def daily_counts(counted: DataFrame) -> DataFrame:
 
 def stream_film_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Ratings per film and day from a stream, rows arriving over seven days late set aside."""
-    out = work_dir(spark, "stream_film_daily_counts", fresh=True)
+    out = output_dir(spark, "stream_film_daily_counts", base)
     daily_counts_stream(table_stream(spark, base, "ratings"), out)
-    empty = spark.createDataFrame([], SCHEMAS["ratings"])
-    return daily_counts(read_if_written(spark, f"{out}/counted", empty).select(*RATING_COLUMNS))
+    counted = read_if_written(spark, f"{out}/counted")
+    if counted is None:
+        counted = spark.createDataFrame([], SCHEMAS["ratings"])
+    return daily_counts(counted.select(*RATING_COLUMNS))
 
 
 STREAM_FILM_DAILY_COUNTS_SQL = """

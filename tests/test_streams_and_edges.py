@@ -5,8 +5,7 @@ from datetime import datetime, timedelta
 from nodeforge.operators.molecules import annotate_residues
 from nodeforge.plans.specimens import roc_auc_gene
 from nodeforge.sources.structures import pdb_atoms
-from nodeforge.sources.tables import SCHEMAS
-from nodeforge.streaming.common import read_if_written
+from nodeforge.sources.tables import SCHEMAS, read_if_written
 from nodeforge.streaming.ratings import stream_film_daily_counts, stream_rating_dedup
 
 
@@ -20,8 +19,8 @@ def test_rating_streams_read_every_row_of_a_folder_newest_first(spark, tmp_path)
     assert sum(r.n_ratings for r in stream_film_daily_counts(spark, str(tmp_path)).collect()) == len(rows)
 
 
-def test_a_table_never_written_reads_as_empty(spark, tmp_path):
-    assert read_if_written(spark, str(tmp_path / "none"), spark.range(3)).count() == 0
+def test_a_table_never_written_reads_as_none(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "none")) is None
 
 
 def test_specimens_without_expression_values_are_left_out(spark, tmp_path):
@@ -45,3 +44,13 @@ def test_ranges_cover_residues_of_a_blank_chain(spark):
     )
     ranges = spark.createDataFrame([("s", None, "helix", 2, 3)], "structure_id string, chain1 string, kind string, res1 int, res2 int")
     assert sorted((r.res_seq, r.ss) for r in annotate_residues(atoms, ranges).collect()) == [(1, "coil"), (2, "helix"), (3, "helix"), (4, "coil")]
+
+
+def test_a_stream_takes_up_new_files_where_it_stopped(spark, tmp_path):
+    start = datetime(2020, 1, 1)
+    rows = [(i % 9, i % 5, 3.0, start + timedelta(days=i), start + timedelta(days=i)) for i in range(60)]
+    for seen in (40, 60):  # the second file repeats some rows of the first
+        part = spark.createDataFrame(rows[max(0, seen - 40) : seen], SCHEMAS["ratings"])
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "ratings.parquet"))
+        assert sorted(map(tuple, stream_rating_dedup(spark, str(tmp_path)).collect())) == sorted(rows[:seen])
+        assert sum(r.n_ratings for r in stream_film_daily_counts(spark, str(tmp_path)).collect()) == seen
