@@ -61,14 +61,13 @@ def test_split_links_write_messages_and_what_is_missing(spark, base):
     assert all(negatives[s] + missing[s] == positives[s] for s in positives)
 
 
-def test_each_structure_has_one_document_that_holds_its_lines(spark, base):
-    lines = jobs.export_structures_gro(spark, base)
-    folder = f"{output_dir(spark, 'export_structures_gro', base)}/documents"
-    some = lines.first()["structure_id"]
-    (name,) = [f for f in os.listdir(f"{folder}/structure_id={some}") if f.startswith("part-")]
-    with open(f"{folder}/structure_id={some}/{name}") as document:
-        written = document.read().splitlines()
-    assert written == [r["line"] for r in lines.where(lines.structure_id == some).orderBy("line_no").collect()]
+def test_each_structure_has_one_document_with_its_lines_in_order(spark, tmp_path):
+    rows = [(name, i, f"{name} line {i}") for name in ("a", "b") for i in range(40, 0, -1)]
+    lines = spark.createDataFrame(rows, "structure_id string, line_no int, line string").repartition(5)
+    structures.write_text_documents(lines, str(tmp_path / "documents"))
+    for name in ("a", "b"):
+        (document,) = (tmp_path / "documents" / f"structure_id={name}").glob("part-*")
+        assert document.read_text().splitlines() == [f"{name} line {i}" for i in range(1, 41)]
 
 
 def test_merging_ratings_in_parts_gives_the_same_current_table(spark, base):
