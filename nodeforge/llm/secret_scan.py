@@ -29,6 +29,8 @@ SENSITIVE = re.compile(r"key|secret|token|passw|passphrase|credential|auth|beare
 KINDS = ("assign", "access", "hex", "novel")
 #: A token is reported if it adds at least this many compressed bytes for each character.
 NOVELTY = 0.85
+#: Tokens of few different characters, of which even random ones need no more than this share of a byte each.
+NARROW = ((re.compile(r"[0-9A-F]+"), 4 / 8), (re.compile(r"(?=[A-Z]*[2-7])[A-Z2-7]+=*"), 5 / 8))
 #: Characters before a token that may hold the sensitive word, and that prime the compressor.
 CONTEXT = 64
 
@@ -65,9 +67,23 @@ class Novelty:
         self.compressor = zstandard.ZstdCompressor(dict_data=primed, write_content_size=False)
 
     def rate(self, before: str, token: str) -> float:
-        """Added bytes for each character of ``token``."""
-        size = len(self.compressor.compress(before.encode()))
-        return (len(self.compressor.compress((before + token).encode())) - size) / len(token)
+        """Added bytes for each character of ``token``.
+
+        A long token is measured in pieces of ``CONTEXT`` characters, each after
+        those before it: over a longer run the compressor would learn which
+        characters are in use, and even a random key would look predictable.
+        """
+        whole, added = before + token, 0
+        for at in range(len(before), len(whole), CONTEXT):
+            known = whole[max(0, at - CONTEXT) : at]
+            added += len(self.compressor.compress((known + whole[at : at + CONTEXT]).encode()))
+            added -= len(self.compressor.compress(known.encode()))
+        return added / len(token)
+
+    def holds(self, before: str, token: str) -> bool:
+        """Whether ``token`` is about as hard to predict as a random one of its alphabet."""
+        most = next((share for alphabet, share in NARROW if alphabet.fullmatch(token)), 1)
+        return self.rate(before, token) >= NOVELTY * most
 
 
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
@@ -83,7 +99,7 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
             continue  # a long word
         before = text[max(0, match.start() - CONTEXT) : match.start()]
         known = any(start <= match.start() and match.end() <= end for _, start, end in spans)
-        if not known and SENSITIVE.search(before) and novelty.rate(before, token) >= NOVELTY:
+        if not known and SENSITIVE.search(before) and novelty.holds(before, token):
             spans.append(("novel", *match.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
