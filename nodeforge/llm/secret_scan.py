@@ -1,7 +1,8 @@
 """Secrets in texts, by patterns and by how little a compressor can predict them.
 
 Known forms are matched by patterns.  Beyond those, every long token that
-follows a sensitive word is a candidate.  A compressor primed with a dictionary
+follows a sensitive word is a candidate, and so are those that directly follow
+a candidate, like the lines of a key.  A compressor primed with a dictionary
 of code and identifiers, and with the text around the token, shows how many
 bytes the token adds: names and paths add few, random keys nearly all their
 length.
@@ -10,6 +11,7 @@ length.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
@@ -24,6 +26,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")  # a shorter run never holds a match
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"key|secret|token|passw|passphrase|credential|auth|bearer|private|signature", re.I | re.A)
+#: What may stand between two lines of one key: no words, but line breaks also as escapes.
+BETWEEN = re.compile(r"(?:\\[rnt]|\W)*")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(.*?)-----END", re.S)
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "novel")
@@ -86,6 +91,15 @@ class Novelty:
         return self.rate(before, token) >= NOVELTY * most
 
 
+def _key_blocks(text: str, novelty: Novelty) -> Iterator[tuple[int, int]]:
+    """What stands between the marks of private keys, from its first to its last line, where it is mostly keys."""
+    for block in KEY_BLOCK.finditer(text, 0, text.rfind("-----END") + len("-----END")):
+        body, start = block.group(1), block.start(1)
+        tokens = [m.group() for m in CANDIDATE.finditer(body)]
+        if 2 * sum(map(len, tokens)) >= len(body) and any(novelty.holds("", t) for t in tokens):
+            yield start + len(body) - len(body.lstrip()), start + len(body.rstrip())
+
+
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and kind.  Spans of different kinds may overlap."""
     spans = []
@@ -93,14 +107,19 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
         spans += [("assign", *m.span()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    if "PRIVATE KEY" in text:
+        spans += [("novel", *s) for s in _key_blocks(text, novelty)]
+    reach = None  # where the last token in a sensitive place ends
     for match in CANDIDATE.finditer(text):
         token = match.group()
         if token.isalpha() and (token.islower() or token.istitle()):
             continue  # a long word
         before = text[max(0, match.start() - CONTEXT) : match.start()]
         known = any(start <= match.start() and match.end() <= end for _, start, end in spans)
-        if not known and SENSITIVE.search(before) and novelty.holds(before, token):
-            spans.append(("novel", *match.span()))
+        if SENSITIVE.search(before) or (reach is not None and BETWEEN.fullmatch(text, reach, match.start())):
+            reach = match.end()
+            if not known and novelty.holds(before, token):
+                spans.append(("novel", *match.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
