@@ -13,6 +13,10 @@ positions.
 Texts that agree in a whole band of positions become candidates.  A pair whose
 signatures put it within the error of the threshold is decided exactly, on the
 texts' runs.  Linked texts form classes by connected components.
+
+Bands that very many texts share are first compared with a few hubs only, which
+finds most links.  Where such a band still holds several classes, all its
+members of different classes are compared, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -38,8 +42,11 @@ BANDS, BAND_WIDTH = 25, 5
 COORDINATES = BANDS * BAND_WIDTH
 #: Standard errors of a signature's estimate within which a pair is decided exactly.
 MARGIN = 3.5
-#: Buckets up to this size compare all their members; in larger ones each member compares with two hubs.
+ERROR = MARGIN * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
+#: Buckets up to this size compare all their members at once; in larger ones each member first compares with two hubs.
 SMALL_BUCKET = 12
+#: Members of a large bucket that one group of rows holds at most about twice.
+BLOCK = 1024
 
 _HASH_BITS = 50
 _OWNER_BITS = 64 - _HASH_BITS
@@ -146,15 +153,16 @@ def _runs(text: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+def _jaccard(x: bytes, y: bytes) -> float:
+    both = np.sort(np.concatenate([np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared / max(1, len(both) - shared)
+
+
 @F.pandas_udf(T.DoubleType())
 def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """Weighted Jaccard similarity of two results of ``_runs``."""
-    out = []
-    for x, y in zip(a, b, strict=True):
-        both = np.sort(np.concatenate([np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")]))
-        shared = int((both[1:] == both[:-1]).sum())
-        out.append(shared / max(1, len(both) - shared))
-    return pd.Series(out, dtype="float64")
+    return pd.Series([_jaccard(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -163,31 +171,34 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
 
 
+def _read_runs(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, runs) of the nodes of ``wanted``, which lists each once."""
+    wanted = wanted.join(nodes, "node").select("node", "digest", F.coalesce("doc_id", F.lit(-1)).alias("_id"))
+    read = join_small(texts.withColumn("_id", F.coalesce("doc_id", F.lit(-1))), wanted, ["digest", "_id"])
+    return stored(read.select("node", _runs("text").alias("runs")).dropDuplicates(["node"]))
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (u, v) of nodes that reach the similarity."""
     signed = nodes.select("node", "signature")
-    error = MARGIN * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
     guess = (
         pairs.join(signed.toDF("u", "_x"), "u").join(signed.toDF("v", "_y"), "v")
-        .select("u", "v", _estimate("_x", "_y").alias("guess")).where(F.col("guess") >= SIMILARITY - error)
+        .select("u", "v", _estimate("_x", "_y").alias("guess")).where(F.col("guess") >= SIMILARITY - ERROR)
     )
     guess = stored(guess)
-    sure = guess.where(F.col("guess") >= SIMILARITY + error).select("u", "v")
-    unsure = guess.where(F.col("guess") < SIMILARITY + error).select("u", "v")
-    wanted = unsure.select(F.col("u").alias("node")).union(unsure.select("v")).distinct()
-    wanted = wanted.join(nodes, "node").select("node", "digest", F.coalesce("doc_id", F.lit(-1)).alias("_id"))
-    read = join_small(texts.withColumn("_id", F.coalesce("doc_id", F.lit(-1))), wanted, ["digest", "_id"])
-    runs = stored(read.select("node", _runs("text").alias("runs")).dropDuplicates(["node"]))
+    sure = guess.where(F.col("guess") >= SIMILARITY + ERROR).select("u", "v")
+    unsure = guess.where(F.col("guess") < SIMILARITY + ERROR).select("u", "v")
+    runs = _read_runs(unsure.select(F.col("u").alias("node")).union(unsure.select("v")).distinct(), nodes, texts)
     exact = unsure.join(runs.toDF("u", "_x"), "u").join(runs.toDF("v", "_y"), "v").where(_similarity("_x", "_y") >= SIMILARITY)
     return sure.union(exact.select("u", "v"))
 
 
 def _buckets(nodes: DataFrame, bands: int) -> DataFrame:
-    """(node, key, n) for nodes that agree with others in ``bands`` consecutive bands; n is the bucket's size."""
+    """(key, node, band, n) for nodes that agree with others in ``bands`` bands from ``band`` on; n is the bucket's size."""
     width = 2 * BAND_WIDTH
     parts = [F.substring("signature", b * width + 1, width) for b in range(BANDS)]
     keys = F.array(*[F.xxhash64(F.lit(b), *[parts[(b + k) % BANDS] for k in range(bands)]) for b in range(BANDS)])
-    members = nodes.select("node", F.explode(keys).alias("key"))
+    members = nodes.select("node", F.posexplode(keys).alias("band", "key"))
     return stored(members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
 
 
@@ -209,20 +220,66 @@ def _pairs(members: DataFrame) -> DataFrame:
     return small.union(large.join(hubs, "key").select("node", F.explode("hubs")))
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (u, v) of nodes to compare.
+def _candidates(nodes: DataFrame, coarse: DataFrame) -> DataFrame:
+    """Pairs (u, v) of nodes to compare first, from the buckets of single bands.
 
     Large buckets hold many texts that are alike but not enough.  Their members
     are dealt once more by two bands together: whoever still meets there is
-    most likely similar, so that the few comparisons of each text find a link
-    if it has any.
+    most likely similar, so that the few comparisons of each text find most
+    links.
     """
-    coarse = _buckets(nodes, 1)
     crowded = coarse.where(F.col("n") > SMALL_BUCKET).select("node").distinct()
     pairs = _pairs(coarse).union(_pairs(_buckets(nodes.join(crowded, "node"), 2))).where("a != b")
     return pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
 
 
+def _join_classes(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (u, v) between members of one bucket that have different roots, as many as join their classes.
+
+    ``rows`` are one or two blocks of the bucket; two are compared with each
+    other only.  A pair that shares several bands is left to the first of them.
+    """
+    node, root, block = (rows[c].to_numpy() for c in ("node", "root", "block"))
+    marks = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(len(rows), COORDINATES)
+    band, runs, within = rows["band"].iat[0], rows["runs"].to_numpy(), rows["low"].iat[0] == rows["high"].iat[0]
+    found = []
+    for i in range(len(rows) - 1):
+        rest = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & (within | (block[i + 1 :] != block[i])))
+        same = marks[rest] == marks[i]
+        guess = same.mean(1)
+        near = np.flatnonzero(guess >= SIMILARITY - ERROR)
+        near = near[same[near].reshape(len(near), BANDS, BAND_WIDTH).all(2).argmax(1) == band]
+        found += zip(-guess[near], [i] * len(near), rest[near], strict=True)
+    above, links = {}, []
+
+    def top(x: int) -> int:
+        while x in above:
+            x = above[x]
+        return x
+
+    for _, i, j in sorted(found):  # most similar first: later pairs are often joined by then
+        a, b = top(root[i]), top(root[j])
+        if a != b and _jaccard(runs[i], runs[j]) >= SIMILARITY:
+            above[a] = b
+            links.append((node[i], node[j]))
+    return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+
+
+def _missed(coarse: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (u, v) in large buckets that the hubs did not find, as many as join the classes of ``roots``."""
+    members = coarse.where(F.col("n") > SMALL_BUCKET).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = stored(members)
+    mixed = members.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("key")
+    members = stored(members.join(mixed, "key"))
+    runs = _read_runs(members.select("node").distinct(), nodes, texts)
+    blocks = F.ceil(F.col("n") / BLOCK)
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    members = members.join(runs.join(nodes.select("node", "signature"), "node"), "node")
+    return stored(members.groupBy("key", "low", "high").applyInPandas(_join_classes, "u long, v long"))
+
+
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(doc_id, digest, signature) of each document, and for each digest: rows n, doc_id, first, class_id.
 
@@ -235,7 +292,11 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.count("*").alias("n"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))  # stable, as it is written
 
-    roots = components(_linked(_candidates(nodes), nodes, texts))
+    coarse = _buckets(nodes, 1)
+    roots = stored(components(_linked(_candidates(nodes, coarse), nodes, texts)))
+    missed = _missed(coarse, roots, nodes, texts)
+    if not missed.isEmpty():
+        roots = components(roots.toDF("u", "v").union(missed))
     labels = nodes.select("node", "digest", "doc_id", "n")
     rank = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
     linked = labels.join(roots, "node")

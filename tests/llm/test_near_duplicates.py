@@ -73,6 +73,18 @@ def test_classes_match_brute_force(docs, odd_texts):
     assert sorted(found[found["first"]].doc_id) == sorted(found.class_id.unique())
 
 
+def test_twins_among_many_pages_of_one_template_are_found(docs):
+    # made up: all pages share most runs, but only the two of a pair are similar enough
+    template, texts = words(300, 9), []
+    for i in range(150):
+        pair = words(44, 10_000 + i // 2)
+        texts.append(" ".join([*template, *pair, *(f"own{i}x{k}" for k in range(34))]))
+    found = nd.duplicate_classes(docs(texts)).toPandas()
+    want = brute_classes(texts, range(len(texts)))
+    assert len(set(want.values())) == 75
+    assert dict(zip(found.doc_id, found.class_id, strict=True)) == want
+
+
 def test_repeated_rows_and_missing_ids_leave_one_row_each(docs):
     texts = ["one two three four five six"] * 3 + ["seven eight nine ten eleven twelve"] * 2 + ["alone"]
     table = docs(texts, [1, 1, 2, None, None, None])
