@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from nodeforge.llm.storage import stored
 from nodeforge.operators.ordering import join_small
 
-#: A mined rule covers at least this share of the labelled pages, and at least MIN_PAGES of them.
-MIN_SUPPORT, MIN_PAGES = 0.002, 20
+#: A mined rule covers at least this many bad pages, however many pages are labelled.
+MIN_PAGES = 20
 #: Share of a rule's labelled pages that are bad, at least.
 MIN_CONFIDENCE = 0.6
 
@@ -48,8 +48,7 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(parts("host", url_host(url), r"\."), parts("path", url_path(url), "[/.]"), parts("query", names, "&")))
 
 
-def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUPPORT, min_pages: int = MIN_PAGES,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(pages: DataFrame, labels: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, anchor, confidence) of token sets whose labelled pages are mostly bad.
 
     A page has the labels of the document of the same id, and is bad if its
@@ -60,12 +59,17 @@ def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUP
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("page_id"))
     marks = marks.agg(F.max(F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("_bad"))
     baskets = pages.where("url is not null").select("page_id", url_tokens(F.col("url")).alias("items")).join(marks, "page_id")
+    baskets = stored(baskets.select("items", "_bad")).withColumn("_row", F.monotonically_increasing_id())
+    # a token on fewer bad pages is in no rule; without such tokens the mining stays small
+    tokens = baskets.select("_row", "_bad", F.explode("items").alias("token"))
+    common = tokens.where("_bad").groupBy("token").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_pages).select("token")
+    baskets = join_small(tokens, common, "token").groupBy("_row").agg(F.collect_list("token").alias("items"), F.first("_bad").alias("_bad"))
     baskets = baskets.select(F.when(F.col("_bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")).cache()
     n = baskets.count()
     if n < min_pages:
         baskets.unpersist()
         return spark.createDataFrame([], "tokens array<string>, anchor string, confidence double")
-    growth = FPGrowth(itemsCol="items", minSupport=max(min_support, min_pages / n), minConfidence=min_confidence)
+    growth = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / n, minConfidence=min_confidence)
     found = growth.fit(baskets).associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
     rules = stored(found.select(F.col("antecedent").alias("tokens"), "confidence"))
     baskets.unpersist()

@@ -35,6 +35,12 @@ def test_urls_by_given_and_mined_rules(spark):
     assert judge_urls(pages, labels.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_a_bad_host_is_found_among_any_number_of_pages(spark):
+    pages = spark.range(15_000).selectExpr("id as page_id", "if(id < 25, 'http://bad.org/', concat('http://good', id % 50, '.com/')) as url")
+    labels = pages.selectExpr("page_id as doc_id", "if(page_id < 25, 0, 1) as quality", "0 as toxic")
+    assert judge_urls(pages, labels).where("verdict = 'block'").count() == 25
+
+
 def counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
