@@ -2,7 +2,8 @@
 
 Documents become token ids.  Whole windows of a long document are sequences
 of their own; what is left of each document is packed.  The leftovers are
-dealt into shards of bounded size.  Each shard has a BM25 inverted index over
+dealt into shards of bounded size, sorted by their heaviest terms, so that
+similar ones share a shard.  Each shard has a BM25 inverted index over
 its leftovers, with document frequencies counted over all shards.  A seed asks
 the index for its nearest unused neighbours, which fill its window in that
 order; the last one is cut to fit, and its rest stays available.  Only the
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,6 +30,8 @@ END_ID = 1
 #: A shard closes at this many leftovers.
 SHARD_DOCUMENTS = 2048
 QUERY_TERMS = 16
+#: Heaviest terms by which leftovers are sorted into shards.
+DEAL_TERMS = 3
 K1, B = 1.2, 0.75
 
 PIECES = "doc_id long, start long, doc_tokens long, ids binary"
@@ -118,6 +122,23 @@ class Shard:
             yield sequence
 
 
+def _lead(statistics):
+    """Column function: the heaviest terms of each leftover that others have too, heaviest first."""
+
+    @F.pandas_udf("array<int>")
+    def lead(ids: pd.Series) -> pd.Series:
+        rarity, mean_length = statistics.value
+        alone, out = rarity.max(initial=0), []  # the rarity of terms that one leftover has
+        for data in ids:
+            terms, counts = np.unique(np.frombuffer(data, "<u4"), return_counts=True)
+            weights = rarity[terms] * counts / (counts + K1 * (1 - B + B * len(data) / 4 / mean_length))
+            weights[rarity[terms] >= alone] = 0
+            out.append(terms[np.argsort(-weights, kind="stable")[:DEAL_TERMS]].astype(np.int32))
+        return pd.Series(out, dtype=object)
+
+    return lead
+
+
 def _fill(statistics, window: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, mean_length = statistics.value
@@ -176,8 +197,10 @@ def pack_sequences(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | N
         rarity[term] = np.log1p((n - count + 0.5) / (count + 0.5))
     statistics = spark.sparkContext.broadcast((rarity, max(1.0, size / max(1, n))))
 
-    deal = F.xxhash64("doc_id", "start", "ids")
-    packed = left.repartition(deal).sortWithinPartitions(deal).mapInArrow(_fill(statistics, window), PLACED)
+    # the hash spreads leftovers with the same terms over as many shards as they need
+    deal = ["_lead", "_hash"]
+    dealt = left.withColumns({"_lead": _lead(statistics)("ids"), "_hash": F.xxhash64("doc_id", "start", "ids")})
+    packed = dealt.repartitionByRange(*deal).sortWithinPartitions(*deal).drop(*deal).mapInArrow(_fill(statistics, window), PLACED)
     alone = pieces.where(full).select(
         "doc_id", "start", F.lit(window).cast("long").alias("length"), "doc_tokens",
         (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids",

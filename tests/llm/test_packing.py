@@ -1,3 +1,4 @@
+import itertools
 import os
 
 import numpy as np
@@ -38,6 +39,16 @@ def test_every_id_is_packed_once_and_in_order(docs, odd_texts):
     assert pack_sequences(table.limit(0)).count() == 0
 
 
+def test_similar_texts_meet_in_a_sequence_among_many_shards(docs):
+    names = "dog cat bird fish tree house river stone bread milk chair table door window horse sheep king queen ship road field cloud rain snow wind fire gold iron salt sugar apple grape lemon rice corn bean hand foot head heart eye nose mouth ear arm leg book pen paper ink song drum bell clock lamp glass cup plate knife spoon fork shirt shoe hat coat ring".split()
+    pairs = list(itertools.combinations(names, 2))
+    texts = [f"{a} {b} " * 8 for a, b in pairs] * 2  # far more than one shard holds
+    pieces = pack_sequences(docs(texts), window=34).toPandas()
+    home = pieces.groupby("doc_id").sequence_id.agg(set)
+    met = np.mean([bool(home[i] & home[i + len(pairs)]) for i in range(len(pairs))])
+    assert met > 0.9
+
+
 def test_neighbours_come_by_shared_rare_terms():
     pieces = [np.array(p, "<u4") for p in ([1, 2, 3], [1, 9, 9], [1, 2, 3, 4], [7, 8])]
     shard = Shard(pieces, np.array([0.1, 0.1, 2, 2, 2, 2, 2, 2, 2, 2]), 3.0)
