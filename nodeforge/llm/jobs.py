@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodeforge.llm.filter_audit import audit_filters
 from nodeforge.llm.fingerprints import compare_edits
 from nodeforge.llm.host_rules import judge_documents
 from nodeforge.llm.language_id import fit_languages, languages_of
@@ -89,3 +90,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and keep it if it and its host pass the quality rules."""
     return judge_documents(read(spark, folder, "documents")).drop("source")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of the filters."""
+    return audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
