@@ -11,6 +11,7 @@ from nodeforge.llm.host_rules import judge_documents
 from nodeforge.llm.language_id import fit_languages, languages_of
 from nodeforge.llm.mixing import mix_sources
 from nodeforge.llm.near_duplicates import duplicate_classes
+from nodeforge.llm.ngram_join import shingle_components
 from nodeforge.llm.packing import pack_sequences
 from nodeforge.llm.secret_scan import KINDS, secret_spans
 from nodeforge.llm.storage import read
@@ -95,3 +96,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each source, in every order of the filters."""
     return audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each document shares nearly all shingles with, directly or through others."""
+    return shingle_components(read(spark, folder, "documents"))
