@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +45,10 @@ MARGIN = 3.5
 ERROR = MARGIN * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
 #: Buckets up to this size compare all their members at once; in larger ones each member first compares with two hubs.
 SMALL_BUCKET = 12
-#: Members of a large bucket that one group of rows holds at most about twice.
-BLOCK = 1024
+#: Members of a large bucket, and bytes of their runs, that one task holds at most about twice.
+BLOCK, BLOCK_BYTES = 1024, 1 << 26
+#: Stands for a band where members of many buckets are compared together.
+ALL_BANDS = -1
 
 _HASH_BITS = 50
 _OWNER_BITS = 64 - _HASH_BITS
@@ -234,10 +236,11 @@ def _candidates(nodes: DataFrame, coarse: DataFrame) -> DataFrame:
 
 
 def _join_classes(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links (u, v) between members of one bucket that have different roots, as many as join their classes.
+    """Links (u, v) between members of one group that have different roots, as many as join their classes.
 
-    ``rows`` are one or two blocks of the bucket; two are compared with each
-    other only.  A pair that shares several bands is left to the first of them.
+    ``rows`` are one or two blocks of the group; two are compared with each
+    other only.  Where groups are single buckets, a pair that shares several
+    bands is left to the first of them.
     """
     node, root, block = (rows[c].to_numpy() for c in ("node", "root", "block"))
     marks = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(len(rows), COORDINATES)
@@ -248,7 +251,8 @@ def _join_classes(rows: pd.DataFrame) -> pd.DataFrame:
         same = marks[rest] == marks[i]
         guess = same.mean(1)
         near = np.flatnonzero(guess >= SIMILARITY - ERROR)
-        near = near[same[near].reshape(len(near), BANDS, BAND_WIDTH).all(2).argmax(1) == band]
+        if band != ALL_BANDS:
+            near = near[same[near].reshape(len(near), BANDS, BAND_WIDTH).all(2).argmax(1) == band]
         found += zip(-guess[near], [i] * len(near), rest[near], strict=True)
     above, links = {}, []
 
@@ -265,19 +269,49 @@ def _join_classes(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
 
 
-def _missed(coarse: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (u, v) in large buckets that the hubs did not find, as many as join the classes of ``roots``."""
+def _mixed(coarse: DataFrame, roots: DataFrame) -> DataFrame:
+    """(group, band, node, root, inner) of the members of large buckets that still hold several classes.
+
+    Where most members of a bucket share a class, the bucket joins the group of
+    that class, so that a class with many buckets is listed once; ``inner``
+    marks its members.  Any other bucket is a group of its own.
+    """
     members = coarse.where(F.col("n") > SMALL_BUCKET).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = stored(members)
-    mixed = members.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("key")
-    members = stored(members.join(mixed, "key"))
+    largest = members.groupBy("key", "root").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.max(F.struct("size", "root")).alias("main"), F.count("*").alias("classes")
+    )
+    members = members.join(largest.where("classes > 1").drop("classes"), "key")
+    most = 2 * F.col("main.size") > F.col("n")
+    return stored(members.select(
+        F.when(most, F.xxhash64(F.lit("class"), F.col("main.root"))).otherwise(F.col("key")).alias("group"),
+        F.when(most, F.lit(ALL_BANDS)).otherwise(F.col("band")).alias("band"),
+        "node", "root", (most & (F.col("root") == F.col("main.root"))).alias("inner"),
+    ).distinct())
+
+
+def _missed(coarse: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (u, v) in large buckets that the hubs did not find, as many as join the classes of ``roots``.
+
+    Groups are cut into blocks, and each two blocks are one task.  Inner
+    members share a class, so their blocks meet only those of the others.
+    """
+    members = _mixed(coarse, roots)
     runs = _read_runs(members.select("node").distinct(), nodes, texts)
-    blocks = F.ceil(F.col("n") / BLOCK)
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    sized = members.join(runs.select("node", F.length("runs").alias("bytes")), "node")
+    inner = F.col("inner")
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.greatest(F.count(F.when(side, 1)) / BLOCK, F.coalesce(F.sum(F.when(side, F.col("bytes"))), F.lit(0)) / BLOCK_BYTES))
+
+    cuts = stored(sized.groupBy("group").agg(blocks(inner).alias("inside"), blocks(~inner).alias("outside")))
+    members = join_small(members, cuts, "group")
+    block = F.when(inner, F.col("outside") + F.pmod(F.xxhash64("node"), "inside")).otherwise(F.pmod(F.xxhash64("node"), "outside"))
+    meets = F.when(inner, F.col("outside")).otherwise(F.col("outside") + F.col("inside"))
+    members = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+    members = members.select("group", "band", "node", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     members = members.join(runs.join(nodes.select("node", "signature"), "node"), "node")
-    return stored(members.groupBy("key", "low", "high").applyInPandas(_join_classes, "u long, v long"))
+    return stored(members.groupBy("group", "low", "high").applyInPandas(_join_classes, "u long, v long"))
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

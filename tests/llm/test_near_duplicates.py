@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from nodeforge.llm import near_duplicates as nd
 from nodeforge.llm.components import components
+from nodeforge.llm.storage import stored
 
 
 def words(n, seed):
@@ -85,6 +87,24 @@ def test_twins_among_many_pages_of_one_template_are_found(docs):
     assert dict(zip(found.doc_id, found.class_id, strict=True)) == want
 
 
+def test_links_missed_at_first_are_found_across_blocks(docs, monkeypatch):
+    """A class with members outside its buckets' majority, cut into many blocks."""
+    monkeypatch.setattr(nd, "BLOCK", 7)
+    base = words(200, 1)
+    table = docs([" ".join(edited(base, 0.012, i)) for i in range(40)])
+    signed, labels = nd._classes(table)
+    texts = nd._texts(table)
+    nodes = stored(labels.join(signed.select("digest", "signature"), "digest").withColumn("node", F.col("doc_id")))
+    coarse = nd._buckets(nodes, 1)
+    want = brute_classes([r.text for r in table.orderBy("doc_id").collect()], range(40))
+    # as if the first pass had left seven texts apart
+    first = [(n, n if n < 7 else min(m for m in want if m >= 7 and want[m] == want[n])) for n in want]
+    roots = table.sparkSession.createDataFrame(first, "node long, root long")
+    found = nd._missed(coarse, roots, nodes, texts)
+    joined = {r.node: r.root for r in components(roots.toDF("u", "v").union(found)).collect()}
+    assert {n: joined.get(n, n) for n in want} == want
+
+
 def test_repeated_rows_and_missing_ids_leave_one_row_each(docs):
     texts = ["one two three four five six"] * 3 + ["seven eight nine ten eleven twelve"] * 2 + ["alone"]
     table = docs(texts, [1, 1, 2, None, None, None])
