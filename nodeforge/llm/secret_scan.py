@@ -109,17 +109,23 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "PRIVATE KEY" in text:
         spans += [("novel", *s) for s in _key_blocks(text, novelty)]
+    known = sorted((start, end) for _, start, end in spans)
+    passed, covered = 0, 0  # spans that start before the token, and how far they reach
     reach = None  # where the last token in a sensitive place ends
     for match in CANDIDATE.finditer(text):
         token = match.group()
         if token.isalpha() and (token.islower() or token.istitle()):
             continue  # a long word
         before = text[max(0, match.start() - CONTEXT) : match.start()]
-        known = any(start <= match.start() and match.end() <= end for _, start, end in spans)
+        while passed < len(known) and known[passed][0] <= match.start():
+            covered = max(covered, known[passed][1])
+            passed += 1
         if SENSITIVE.search(before) or (reach is not None and BETWEEN.fullmatch(text, reach, match.start())):
             reach = match.end()
-            if not known and novelty.holds(before, token):
+            if covered < match.end() and novelty.holds(before, token):
                 spans.append(("novel", *match.span()))
+        else:
+            reach = None
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
