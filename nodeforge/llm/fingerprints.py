@@ -1,7 +1,7 @@
 """Fingerprints of documents that add up over their paragraphs.
 
-A paragraph (a line) is a set of units: itself and each of its runs of up to
-three words.  Every unit hashes to a vector of 64 steps of +1 or -1, and a
+A paragraph (a line) is a set of units: itself and, for each of its words, the
+run of up to three words that starts there.  Every unit hashes to a vector of 64 steps of +1 or -1, and a
 document's fingerprint is the sum over its paragraphs, modulo 2**16 in each
 place.  Paragraphs can so be added, taken away or reordered without reading the
 rest of the document.  Equal documents have equal fingerprints; the angle
@@ -89,15 +89,15 @@ def _in_order(docs: DataFrame) -> DataFrame:
     rows = split.transform(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("_key")))
     rows = rows.withColumn("_part", F.col("_part").cast("int"))
     # one row for each range
-    firsts = rows.groupBy("_part").agg(F.min("_key").alias("_first"))
+    firsts = rows.groupBy("_part").agg(F.min(F.struct("doc_id")).alias("_first"))
     order = Window.orderBy("_part")
     every = Window.partitionBy()
     firsts = firsts.withColumn("_before", F.coalesce(F.lag("_part").over(order), F.max("_part").over(every)))
     home = F.struct(F.col("_part").alias("part"), F.lit(False).alias("guest"))
     away = F.struct(F.col("_before").alias("part"), F.lit(True).alias("guest"))
     rows = rows.join(F.broadcast(firsts), "_part")
-    rows = rows.withColumn("_to", F.explode(F.when(F.col("_key") == F.col("_first"), F.array(home, away)).otherwise(F.array(home))))
-    return rows.select("doc_id", "text", "_key", F.col("_to.part").alias("_part"), F.col("_to.guest").alias("_guest"))
+    rows = rows.withColumn("_to", F.explode(F.when(F.col("doc_id").eqNullSafe(F.col("_first.doc_id")), F.array(home, away)).otherwise(F.array(home))))
+    return rows.select("doc_id", "text", F.col("_to.part").alias("_part"), F.col("_to.guest").alias("_guest"))
 
 
 def compare_edits(docs: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
     near_next.  A null text is empty.
     """
-    order = Window.partitionBy("_part").orderBy("_guest", "_key", "text")
+    order = Window.partitionBy("_part").orderBy("_guest", "doc_id", "text")
     size = F.length("text")
     cut = F.floor(size / 4).cast("int")
     following = F.coalesce("_next", F.lit(""))
