@@ -3,7 +3,8 @@
 A url becomes a set of tokens: labels of its host, parts of its path, names in
 its query.  Frequent-pattern growth finds combinations of tokens that occur
 often enough among labelled pages, and keeps those whose pages are mostly bad.
-An inverted index on one token of each rule finds the rules that may match a
+Tokens that occur on exactly the same pages count as one while mining, so long
+urls that repeat bring few combinations.  An inverted index on one token of each rule finds the rules that may match a
 url; the url must then hold all their tokens.
 """
 
@@ -49,40 +50,49 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(pages: DataFrame, labels: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(tokens, anchor, confidence) of token sets whose labelled pages are mostly bad.
+    """(tokens, anchor, confidence) of rules whose labelled pages are mostly bad.
 
-    A page has the labels of the document of the same id, and is bad if its
-    quality is 0 or it is toxic.  Pages with a null url or without labels don't
-    count.  ``anchor`` is one of the tokens, the rarest in the rules.
+    ``tokens`` lists what a url must hold: one token of each of its arrays,
+    whose tokens occur on the same labelled pages.  A page has the labels of
+    the document of the same id, and is bad if its quality is 0 or it is toxic.
+    Pages with a null url or without labels don't count.  A rule has a row for
+    each token of its rarest array, the ``anchor``.
     """
     spark = pages.sparkSession
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("page_id"))
     marks = marks.agg(F.max(F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("_bad"))
     baskets = pages.where("url is not null").select("page_id", url_tokens(F.col("url")).alias("items")).join(marks, "page_id")
-    baskets = stored(baskets.select("items", "_bad")).withColumn("_row", F.monotonically_increasing_id())
-    # a token on fewer bad pages is in no rule; without such tokens the mining stays small
+    baskets = stored(baskets.select("items", "_bad", F.monotonically_increasing_id().alias("_row")))
     tokens = baskets.select("_row", "_bad", F.explode("items").alias("token"))
-    common = tokens.where("_bad").groupBy("token").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_pages).select("token")
-    baskets = join_small(tokens, common, "token").groupBy("_row").agg(F.collect_list("token").alias("items"), F.first("_bad").alias("_bad"))
+    # a token on fewer bad pages is in no rule; without such tokens the mining stays small
+    where = [F.bit_xor(F.xxhash64("_row", F.lit(k))).alias(f"_where{k}") for k in (0, 1)]
+    common = tokens.groupBy("token").agg(F.count_if("_bad").alias("_n"), *where).where(F.col("_n") >= min_pages)
+    alike = common.groupBy("_where0", "_where1").agg(F.sort_array(F.collect_list("token")).alias("alike"))
+    alike = stored(alike.select(F.col("alike")[0].alias("token"), "alike"))
+    baskets = join_small(tokens, alike.select("token"), "token").groupBy("_row").agg(F.collect_list("token").alias("items"), F.first("_bad").alias("_bad"))
     baskets = baskets.select(F.when(F.col("_bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")).cache()
     n = baskets.count()
     if n < min_pages:
         baskets.unpersist()
-        return spark.createDataFrame([], "tokens array<string>, anchor string, confidence double")
+        return spark.createDataFrame([], "tokens array<array<string>>, anchor string, confidence double")
     growth = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / n, minConfidence=min_confidence)
     found = growth.fit(baskets).associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
-    rules = stored(found.select(F.col("antecedent").alias("tokens"), "confidence"))
+    rules = stored(found.select(F.col("antecedent").alias("rule"), "confidence"))
     baskets.unpersist()
-    common = rules.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    anchors = rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(common, "token")
-    return anchors.groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("n", "token")).alias("anchor"))
+    parts = rules.select("rule", "confidence", F.explode("rule").alias("token"))
+    parts = parts.join(parts.groupBy("token").agg(F.count("*").alias("n")), "token").join(alike, "token")
+    whole = parts.groupBy("rule", "confidence").agg(
+        F.collect_list("alike").alias("tokens"), F.min_by("alike", F.struct("n", "token")).alias("anchors")
+    )
+    return whole.select("tokens", F.explode("anchors").alias("anchor"), "confidence")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, tokens, confidence) of the surest rule that holds for each distinct url; others are left out."""
     held = urls.where("url is not null").select("url").distinct().withColumn("_tokens", url_tokens(F.col("url")))
     probes = held.select("url", "_tokens", F.explode("_tokens").alias("anchor"))
-    hits = join_small(probes, rules, "anchor").where(F.size(F.array_except("tokens", "_tokens")) == 0)
+    hits = join_small(probes, rules, "anchor").where(F.forall("tokens", lambda any_of: F.arrays_overlap(any_of, F.col("_tokens"))))
+    hits = hits.withColumn("tokens", F.array_intersect(F.flatten("tokens"), F.col("_tokens")))
     best = hits.groupBy("url").agg(F.max(F.struct("confidence", "tokens")).alias("_best"))
     return best.select("url", "_best.tokens", "_best.confidence")
 
