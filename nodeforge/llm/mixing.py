@@ -56,10 +56,12 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
     return sizes.select("source", (F.lit(passes * total / whole) * F.col("weight") / F.col("size")).alias("rate"))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, passes: float = 1.0, seed: int = 0) -> DataFrame:
-    """All columns of ``docs`` and ``copy`` (1, 2, ...), in random order over all partitions.
+def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, passes: float = 1.0, seed: int = 0,
+                number: str | None = "copy") -> DataFrame:
+    """The repeated rows of ``docs``, all columns, in random order over all partitions.
 
-    See ``repetition_rates`` for the rates.  The draw depends on the seed, the
+    ``number`` names a column that counts a document's copies from 1; it takes
+    the place of one of that name, and None leaves it out.  See ``repetition_rates`` for the rates.  The draw depends on the seed, the
     id and the text; rows that repeat both are repeated equally often.
     """
     rates = repetition_rates(docs, weights, passes).select(F.col("source").alias("_source"), _cumulative("rate").alias("_cumulative"))
@@ -69,6 +71,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, pas
     count = F.size(F.filter("_cumulative", lambda c: c <= uniform))
     # a rate of 0 has no distribution: such documents go
     rows = rows.withColumn("_count", F.when(F.size("_cumulative") > 0, count).otherwise(0)).where("_count > 0")
-    rows = rows.select(*docs.columns, "_drawn", F.explode(F.sequence(F.lit(1), "_count")).alias("copy"))
-    order = F.xxhash64("_drawn", "copy")
-    return rows.repartition(order).sortWithinPartitions(order).drop("_drawn")
+    rows = rows.select(*docs.columns, "_drawn", F.explode(F.sequence(F.lit(1), "_count")).alias("_copy"))
+    order = F.xxhash64("_drawn", "_copy")
+    rows = rows.repartition(order).sortWithinPartitions(order)
+    counted = [] if number is None else [F.col("_copy").alias(number)]
+    return rows.select(*[c for c in docs.columns if c != number], *counted)

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import json
 import random
 import re
@@ -41,6 +42,34 @@ def test_a_bad_host_is_found_among_any_number_of_pages(spark):
     assert judge_urls(pages, labels).where("verdict = 'block'").count() == 25
 
 
+def test_mined_rules_block_what_an_exhaustive_search_blocks(spark):
+    # made up: parts b and c always occur together, and only some combinations are bad
+    rng, paths = random.Random(3), []
+    for _ in range(600):
+        paths.append([x for x in ("a", "bc", "d", "e", "f") if rng.random() < 0.45])
+    urls = ["http://h.org/" + "/".join("/".join(p) for p in parts) for parts in paths] + ["http://h.org/c/d", "http://h.org/b/e", "http://x.com/c"]
+    bad = [int("bc" in p and "d" in p or rng.random() < 0.2) for p in paths]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, 1 - b, 0) for i, b in enumerate(bad)], "doc_id long, quality int, toxic int")
+    tokens = [frozenset(re.findall(r"[^/.]+", u.split("://")[1])) for u in urls]
+    counts = collections.defaultdict(lambda: [0, 0])
+    for held, b in zip(tokens, bad):
+        for n in range(1, len(held) + 1):
+            for rule in itertools.combinations(sorted(held), n):
+                counts[rule][b] += 1
+    rules = [set(rule) for rule, (good, b) in counts.items() if b >= 20 and b >= 0.6 * (good + b)]
+    want = {i for i, held in enumerate(tokens) if any(rule <= held for rule in rules)}
+    assert 0 < len(want) < len(urls) and 600 in want
+    assert {r.page_id for r in judge_urls(pages, labels).where("verdict = 'block'").collect()} == want
+
+
+def test_long_urls_that_repeat_are_mined_at_once(spark):
+    long = "http://bad.org/" + "/".join(f"part{k}" for k in range(40))
+    pages = spark.createDataFrame([(i, long if i < 30 else f"http://good.org/{i}") for i in range(90)], "page_id long, url string")
+    labels = pages.selectExpr("page_id as doc_id", "if(page_id < 30, 0, 1) as quality", "0 as toxic")
+    assert judge_urls(pages, labels).where("verdict = 'block'").count() == 30
+
+
 def counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -94,6 +123,14 @@ def test_edits_and_next_documents(docs, odd_texts):
     assert compare_edits(docs(["x"]).limit(0)).count() == 0
 
 
+def test_large_ids_that_lie_close_together_keep_their_order(docs):
+    texts = [f"{c} " * 40 for c in "fbdace"]
+    found = {r.doc_id: r for r in compare_edits(docs(texts, [2**60 + k for k in range(6)])).collect()}
+    for k, text in enumerate(texts):
+        edited = text[:60] + texts[(k + 1) % 6][:20]
+        assert found[2**60 + k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def test_fingerprints_add_up_in_any_order(docs):
     lines = ["one two three", "four five", "six", "six"]
     texts = ["\n".join(lines), "\n".join(reversed(lines)), "\n".join(lines[:2]), "\n".join(lines[2:]), "\n".join(lines[:3])]
