@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated towards their sources' target shares, in random order."""
-    return mix_sources(docs).select(docs.columns)
+    return mix_sources(docs, number=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
