@@ -162,6 +162,14 @@ def export_structures_gro(spark: SparkSession, base: str) -> DataFrame:
     return lines
 
 
+def export_clean_structures(spark: SparkSession, base: str) -> DataFrame:
+    """Write every raw structure file without its water, as a text document in its own format."""
+    out = output_dir(spark, "export_clean_structures", base)
+    lines = rewritten(structures.export_clean_structures(spark, base), f"{out}/lines")
+    structures.write_text_documents(lines, f"{out}/documents", "path", "out_no")
+    return lines
+
+
 def prepare_structures_for_simulation(spark: SparkSession, base: str) -> DataFrame:
     """Write a text document and a restraint file for each prepared structure, and structures left without atoms."""
     return structures.write_prepared_structures(spark, base, output_dir(spark, "prepare_structures_for_simulation", base))

@@ -94,6 +94,11 @@ def _with_bucket(df: DataFrame, name: str, bucket) -> DataFrame:
     return df.withColumn(name, bucket)
 
 
+def bucketed(df: DataFrame, column: str, name: str, n_buckets: int | None = None) -> DataFrame:
+    """Add the bucket of each row: buckets hold about equally many rows and follow the order of ``column``."""
+    return _with_bucket(df, name, quantile_bucket(df, column, n_buckets))
+
+
 def running_total(
     df: DataFrame,
     order: Sequence,

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nodeforge.functions.text import field, int_field
+from nodeforge.functions.text import cols, field, int_field
 from nodeforge.operators import molecules as Mol
+from nodeforge.operators.ordering import rank_within
 from nodeforge.sources import structures as S
 from nodeforge.sources.tables import Tables, rewritten
 
@@ -581,10 +582,9 @@ def export_structures_gro(spark: SparkSession, base: str) -> DataFrame:
     return gro_text(centred_gro(spark, base))
 
 
-def write_text_documents(lines: DataFrame, out: str) -> None:
+def write_text_documents(lines: DataFrame, out: str, key: str = "structure_id", order: str = "line_no") -> None:
     """Write one text document per structure (``out/structure_id=<id>/part-*``) in line order."""
-    lines.repartition("structure_id").sortWithinPartitions("structure_id", "line_no").select(
-        "structure_id", "line").write.mode("overwrite").partitionBy("structure_id").text(out)
+    lines.repartition(key).sortWithinPartitions(key, order).select(key, "line").write.mode("overwrite").partitionBy(key).text(out)
 
 
 def _fmt3(c):
@@ -604,6 +604,34 @@ union all select structure_id, (n + 3)::int, printf('%10.5f%10.5f%10.5f', round(
 """
 
 
+def without_water(structure_lines: DataFrame) -> DataFrame:
+    """The lines of raw structure files without water, as (path, out_no, line).
+
+    Atoms, their displacements and chain ends of water go, and its formula.
+    All other lines stay as they are, readable or not, in their order.
+    """
+    lines = S.file_lines(structure_lines, ".pdb")
+    line = F.col("line")
+    placed = F.trim(cols(line, 1, 6)).isin("ATOM", "HETATM", "ANISOU", "TER") & (cols(line, 18, 20) == Mol.WATER)
+    formula = (F.trim(cols(line, 1, 6)) == "FORMUL") & (cols(line, 13, 15) == Mol.WATER)
+    kept = lines.where(~F.coalesce(placed | formula, F.lit(False)))
+    return rank_within(kept, ["path"], "line_no", "out_no").select("path", "out_no", "line")
+
+
+def export_clean_structures(spark: SparkSession, base: str) -> DataFrame:
+    """Raw structure files in their own format without crystal water, one line per row."""
+    return without_water(_lines(spark, base))
+
+
+EXPORT_CLEAN_STRUCTURES_SQL = """
+with l as (select path, line_no, regexp_replace(line, '\\r$', '') as line, trim(substr(line, 1, 6)) as record
+           from (select distinct path, line_no, line from structure_lines where path like '%.pdb'))
+select path, (row_number() over (partition by path order by line_no))::int as out_no, line from l
+where not coalesce((record in ('ATOM', 'HETATM', 'ANISOU', 'TER') and substr(line, 18, 3) = 'HOH')
+                   or (record = 'FORMUL' and substr(line, 13, 3) = 'HOH'), false)
+"""
+
+
 def prepared_structures(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Clean (model 1, alt A, no water), convert to nm, centre in a box; with restraints and quarantine."""
     lines = _lines(spark, base)

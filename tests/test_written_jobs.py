@@ -18,7 +18,7 @@ PLANS = {
     "build_graph_collection": collection, "filter_graphs": collection, "build_specimen_graphs": specimens,
     "ingest_pdb_atoms": structures, "ingest_gro_structures": structures, "heavy_atom_restraints": structures,
     "neighbor_pairs": structures, "disulfide_bonds": structures, "residue_contact_graphs": structures,
-    "export_structures_gro": structures, "prepare_structures_for_simulation": structures,
+    "export_structures_gro": structures, "export_clean_structures": structures, "prepare_structures_for_simulation": structures,
     "ingest_run_params": runs, "ingest_energy_series": runs,
 }
 
