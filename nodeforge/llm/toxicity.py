@@ -47,12 +47,16 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, rows: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 12, batch: int = 128,
-            rate: float = 0.3, penalty: float = 0.001, min_rows: int = 3, min_z: float = 3.0, seed: int = 7) -> FactorizationMachine:
+            rate: float = 0.3, penalty: float = 0.001, pair_penalty: float = 8.0, min_rows: int = 3, min_z: float = 3.0,
+            pair_rows: int = 20, seed: int = 7) -> FactorizationMachine:
         """Adaptive-gradient descent on the log loss.
 
-        Only terms in at least ``min_rows`` texts, whose share of label 1 lies
-        ``min_z`` standard errors or more from the average, get weights: most
-        terms of a corpus say nothing about the label and would add noise.
+        A term of at least ``min_rows`` texts, whose share of label 1 lies
+        ``min_z`` standard errors or more from the average, gets a weight:
+        most terms of a corpus say nothing about the label and would add
+        noise.  Latent vectors go to these terms and to all others of at least
+        ``pair_rows`` texts, since a word that is neutral alone may tell much
+        next to another; ``pair_penalty`` holds the vectors of the latter down.
         """
         size = 1 << TERM_BITS
         rng = np.random.default_rng(seed)
@@ -61,7 +65,9 @@ class FactorizationMachine:
         for row, label in zip(rows, labels, strict=True):
             seen[row] += 1
             marked[row] += label
-        known = (seen >= min_rows) & (np.abs(marked - share * seen) >= min_z * np.sqrt(share * (1 - share) * seen))
+        telling = (seen >= min_rows) & (np.abs(marked - share * seen) >= min_z * np.sqrt(share * (1 - share) * seen))
+        known = telling | (seen >= pair_rows)
+        held = np.where(telling, penalty, pair_penalty).astype(np.float32)[:, None]
         rows = [row[known[row]] for row in rows]
         model = cls(float(np.log(share / (1 - share))), np.zeros(size, np.float32),
                     (rng.normal(0, 0.01, (size, rank)) * known[:, None]).astype(np.float32))
@@ -82,10 +88,10 @@ class FactorizationMachine:
                 sum_b += float(error.sum()) ** 2
                 model.bias -= rate * float(error.sum()) / sum_b**0.5
                 each = error[owner].astype(np.float32)
-                grad = np.bincount(terms, each, len(ids)) + penalty * local.weights
+                grad = telling[ids] * np.bincount(terms, each, len(ids)) + penalty * local.weights
                 sum_w[ids] += grad**2
                 model.weights[ids] -= rate * grad / np.sqrt(sum_w[ids])
-                grad = _sum_rows(each[:, None] * (sums[owner] - vectors), terms, len(ids)) + penalty * local.factors
+                grad = _sum_rows(each[:, None] * (sums[owner] - vectors), terms, len(ids)) + held[ids] * local.factors
                 sum_v[ids] += grad**2
                 model.factors[ids] -= 0.1 * rate * grad / np.sqrt(sum_v[ids])
         return model
@@ -116,7 +122,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     """Fit on documents whose ``doc_id`` has a non-null ``toxic`` label.
 
     ``train`` narrows the labels by an expression of ``doc_id``.  A document
-    labelled more than once counts as toxic if any of its labels says so.
+    labelled more than once counts as toxic if any of its labels says so; of
+    texts that share a ``doc_id`` only the first in order is learned from.
     Returns None when no labelled text is found.
     """
     bound_batches(docs.sparkSession)
@@ -127,6 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
         marked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(max_rows / n * (1 << 20)))
     # bounded by max_rows, so it can go to every executor
     labelled = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
+    labelled = labelled.groupBy("doc_id", "_toxic").agg(F.min("text").alias("text"))
 
     @F.pandas_udf("array<int>")
     def terms(text: pd.Series) -> pd.Series:
