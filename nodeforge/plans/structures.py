@@ -644,7 +644,7 @@ def prepared_structures(spark: SparkSession, base: str) -> dict[str, DataFrame]:
         "structure_id", "line_no", "name", "res_name", "res_seq",
         F.col("x_nm").cast("double").alias("x"), F.col("y_nm").cast("double").alias("y"), F.col("z_nm").cast("double").alias("z"),
     )
-    centred = Mol.center_in_box(clean, idx="line_no")
+    centred = Mol.center_in_box(clean)
     ids = atoms.select("structure_id").distinct()
     empty = ids.join(clean.select("structure_id").distinct(), "structure_id", "left_anti").withColumn("reason", F.lit("no atoms left"))
     return {"atoms": centred, "waters": waters, "quarantine": empty}
