@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nodeforge.functions.hashing import h, hash_bucket, key_text, standard_normal
 from nodeforge.operators.metrics import roc_auc
 from nodeforge.operators.ordering import global_rank
+from nodeforge.operators.sampling import deal_to_splits, draw_non_links, shortfalls
 from nodeforge.sources.tables import Tables, rewritten
 
 RATING_COLUMNS = ["user_id", "film_id", "rating", "rated_at", "received_at"]
@@ -344,67 +345,33 @@ def split_positives(pairs: DataFrame, seed: int = 42, val: float = 0.1, test: fl
     return ranked.select(split.alias("split"), "user_id", "film_id")
 
 
-def draw_negatives(
-    positives: DataFrame,
-    film_idx: DataFrame,
-    seed: int = 42,
-    max_rounds: int = 5,
-    first_draws: int = 4,
-) -> tuple[DataFrame, dict[str, int]]:
-    """One non-link per positive in each split, by seeded film draws per positive.
-
-    Round ``r`` draws ``first_draws * 2**r`` candidate films per positive
-    (keeping the user), drops every pair that is a positive of any split and
-    every repeat, and trims each split to its number of positives by
-    candidate hash.  Rounds stop once no split falls short, which with four
-    first draws is almost always after one round; the shortfall per split is
-    returned (all zero normally).  The chosen pairs are persisted, so jobs
-    reading them do not repeat the draws.
+def draw_negatives(positives: DataFrame, films: DataFrame, seed: int = 42) -> tuple[DataFrame, dict[str, int]]:
+    """One non-link per positive, dealt to the splits by their sizes, and what each split lacks.
+
+    A user gets as many non-links as links while unrated films are left, so
+    activity alone doesn't tell links from non-links.  The chosen pairs are
+    persisted, so jobs reading them do not repeat the draws.
     """
-    need = {r["split"]: r["n"] for r in positives.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_films = film_idx.count()
-    pos_pairs = positives.select("user_id", "film_id")
-    candidates = None
-    attempts = 0
-    shortfall = dict(need)
-    chosen = None
-    for r in range(max_rounds):
-        k = first_draws * 2 ** r
-        drawn = positives.select(
-            "split", "user_id", F.col("film_id").alias("_src_film"),
-            F.explode(F.sequence(F.lit(attempts), F.lit(attempts + k - 1))).alias("_a"),
-        )
-        attempts += k
-        hn = h(seed, "neg", F.col("split"), F.col("user_id"), F.col("_src_film"), F.col("_a"))
-        drawn = drawn.withColumn("_hn", hn).withColumn("film_idx", F.pmod(F.col("_hn"), F.lit(n_films)))
-        drawn = drawn.join(film_idx, "film_idx").select("split", "user_id", "film_id", "_hn")
-        candidates = drawn if candidates is None else candidates.unionByName(drawn)
-        cand = candidates.join(pos_pairs, ["user_id", "film_id"], "left_anti")
-        # a non-link is used once: the split and hash of its smallest draw win
-        split_order = F.when(F.col("split") == "train", 0).when(F.col("split") == "val", 1).otherwise(2)
-        best = cand.groupBy("user_id", "film_id").agg(
-            F.min(F.struct(F.col("_hn"), split_order.alias("_o"), F.col("split"))).alias("_m")
-        ).select("user_id", "film_id", F.col("_m._hn").alias("_hn"), F.col("_m.split").alias("split"))
-        ranked = global_rank(best, ["_hn", "user_id", "film_id"], "_r", partition_by=["split"],
-                             bucket=hash_bucket(F.col("_hn")))
-        limits = positives.sparkSession.createDataFrame(list(need.items()), "split string, _need long")
-        chosen_now = ranked.join(F.broadcast(limits), "split").where(F.col("_r") < F.col("_need"))
-        if chosen is not None:
-            chosen.unpersist()
-        chosen = chosen_now.select("split", "user_id", "film_id").persist()
-        got = {row["split"]: row["n"] for row in chosen.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        shortfall = {s: need[s] - got.get(s, 0) for s in need}
-        if all(v <= 0 for v in shortfall.values()):
-            break
-    return chosen, shortfall
+    need = split_sizes(positives)
+    catalogue = global_rank(films.select("film_id").where("film_id is not null").distinct(), ["film_id"], "idx").persist()
+    links = positives.join(catalogue, "film_id").select("user_id", "idx")
+    choices = positives.select("user_id").distinct().withColumn("n", F.lit(catalogue.count()))
+    drawn, found = draw_non_links(links, choices, "user_id", seed)
+    pairs = drawn.join(catalogue, "idx").select("user_id", "film_id")
+    return deal_to_splits(pairs, need, seed).persist(), shortfalls(need, found)
+
+
+def split_sizes(positives: DataFrame) -> dict[str, int]:
+    """Number of positives per split, the held-out splits first."""
+    sizes = dict(positives.groupBy("split").count().collect())
+    return {s: sizes[s] for s in ("test", "val", "train") if s in sizes}
 
 
 def link_split(pairs: DataFrame, films: DataFrame, seed: int = 42) -> dict:
     """Positives by split, negatives per split and the split's message edges."""
-    # positives and the film index feed several jobs below; keep them instead of recomputing
+    # positives feed several jobs below; keep them instead of recomputing
     pos = split_positives(pairs, seed).persist()
-    film_idx = global_rank(films.select("film_id"), ["film_id"], "film_idx").persist()
-    neg, shortfall = draw_negatives(pos, film_idx, seed)
+    neg, shortfall = draw_negatives(pos, films, seed)
     supervision = pos.withColumn("label", F.lit(1)).unionByName(neg.withColumn("label", F.lit(0)))
     train = pos.where(F.col("split") == "train").select("user_id", "film_id")
     trainval = pos.where(F.col("split").isin("train", "val")).select("user_id", "film_id")
