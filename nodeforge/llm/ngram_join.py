@@ -34,6 +34,8 @@ from nodeforge.llm.words import chunks, mix, word_hashes
 from nodeforge.operators.ordering import join_small
 
 SHINGLE_WORDS = 3
+#: Odd factor that makes a shingle's hash depend on the order of its words.
+_ORDER = np.uint64(0x9E3779B97F4A7C15)
 #: Smaller sets link with equal sets only.
 LEAST_INDEXED = 9
 #: A shingle in so many documents is frequent; a key of more texts is a large bucket.
@@ -65,7 +67,7 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     runs = words.copy()
     for k in range(1, SHINGLE_WORDS):
         following = np.concatenate([words[k:], np.zeros(min(k, len(words)), np.uint64)])[: len(words)]
-        runs = mix(runs + np.where(left > k, following, np.uint64(k)))
+        runs = mix(runs * _ORDER + np.where(left > k, following, np.uint64(k)))
     whole = (left >= SHINGLE_WORDS) | (np.diff(owner, prepend=-1) != 0)
     runs, owner = runs[whole], owner[whole]
     order = np.argsort(runs)

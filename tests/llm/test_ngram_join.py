@@ -67,6 +67,16 @@ def test_odd_texts_and_ids(spark, docs, odd_texts):
     assert shingle_components(docs(["a"]).where("false")).isEmpty()
 
 
+def test_shingles_of_the_same_words_in_another_order_differ():
+    texts = ["a b c b a c", "b a c a b c", "a b", "b a", "a b c", "b a c", "c b a", "a", "a a a a a", "a a b a a"]
+    sets = [set(s.tolist()) for s in ngram_join.shingle_sets(texts)]
+    expected = [shingles(t) for t in texts]
+    assert [len(s) for s in sets] == [len(s) for s in expected]
+    for i in range(len(texts)):
+        for j in range(i):
+            assert len(sets[i] & sets[j]) == len(expected[i] & expected[j])
+
+
 def test_linked_sets_always_share_a_key():
     """Whatever share of the shingles is frequent, and also where the sets lie in different size classes."""
     rng = np.random.default_rng(2)
