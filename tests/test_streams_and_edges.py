@@ -1,11 +1,15 @@
 """Streams over folders whose files come in any order, and inputs at the edges."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from nodeforge.operators.molecules import annotate_residues
 from nodeforge.plans.specimens import roc_auc_gene
+from nodeforge.session import output_dir
 from nodeforge.sources.structures import pdb_atoms
 from nodeforge.sources.tables import SCHEMAS, read_if_written
+from nodeforge.streaming.common import run_until_caught_up, table_stream
+from nodeforge.streaming.lines import stream_run_convergence, stream_structure_ingest
 from nodeforge.streaming.ratings import stream_film_daily_counts, stream_rating_dedup
 
 
@@ -54,3 +58,30 @@ def test_a_stream_takes_up_new_files_where_it_stopped(spark, tmp_path):
         part.coalesce(1).write.mode("append").parquet(str(tmp_path / "ratings.parquet"))
         assert sorted(map(tuple, stream_rating_dedup(spark, str(tmp_path)).collect())) == sorted(rows[:seen])
         assert sum(r.n_ratings for r in stream_film_daily_counts(spark, str(tmp_path)).collect()) == seen
+
+
+def test_a_stream_takes_all_new_files_at_once(spark, tmp_path):
+    for k in range(3):
+        part = spark.createDataFrame([("runs/a/e.xvg", k, "# line")], SCHEMAS["run_lines"])
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "run_lines.parquet"))
+    sizes = []
+    writer = table_stream(spark, str(tmp_path), "run_lines").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    run_until_caught_up(writer, str(tmp_path / "checkpoint"))
+    assert sizes == [3]
+
+
+def written_in_three_files(spark, folder, name, rows):
+    for k in range(3):
+        spark.createDataFrame(rows[k::3], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def batches_of(job, spark, folder):
+    """Number of batches that the stream of ``job`` needed for the tables of ``folder``."""
+    return len(list(Path(output_dir(spark, job, str(folder)), "_checkpoint", "commits").glob("[0-9]*")))
+
+
+def test_structures_are_ingested_from_all_new_files_in_one_batch(spark, tmp_path):
+    line = "ATOM      1  CA  ALA A   1       1.000   2.000   3.000  1.00  0.00           C"
+    written_in_three_files(spark, tmp_path, "structure_lines", [("pdb/x.pdb", i, line) for i in range(9)])
+    assert stream_structure_ingest(spark, str(tmp_path)).count() == 9
+    assert batches_of("stream_structure_ingest", spark, tmp_path) == 1
