@@ -92,3 +92,10 @@ def test_daily_counts_take_all_new_files_in_one_batch(spark, tmp_path):
     written_in_three_files(spark, tmp_path, "ratings", [(i, 1 + i, 3.0, day, day) for i in range(9)])
     assert stream_film_daily_counts(spark, str(tmp_path)).count() == 9
     assert batches_of("stream_film_daily_counts", spark, tmp_path) == 1
+
+
+def test_distinct_ratings_take_all_new_files_in_one_batch(spark, tmp_path):
+    day = datetime(2020, 1, 1)
+    written_in_three_files(spark, tmp_path, "ratings", [(i, 1 + i, 3.0, day, day) for i in range(9)])
+    assert stream_rating_dedup(spark, str(tmp_path)).count() == 9
+    assert batches_of("stream_rating_dedup", spark, tmp_path) == 1
