@@ -99,3 +99,10 @@ def test_distinct_ratings_take_all_new_files_in_one_batch(spark, tmp_path):
     written_in_three_files(spark, tmp_path, "ratings", [(i, 1 + i, 3.0, day, day) for i in range(9)])
     assert stream_rating_dedup(spark, str(tmp_path)).count() == 9
     assert batches_of("stream_rating_dedup", spark, tmp_path) == 1
+
+
+def test_runs_converge_over_all_new_files_in_one_batch(spark, tmp_path):
+    lines = ['@ s0 legend "Potential"', *(f"{t}.0 {9 - t}.5" for t in range(8))]
+    written_in_three_files(spark, tmp_path, "run_lines", [("runs/a/energy.xvg", i, line) for i, line in enumerate(lines)])
+    assert [(r.name, r.n_points, r.falling) for r in stream_run_convergence(spark, str(tmp_path)).collect()] == [("Potential", 8, True)]
+    assert batches_of("stream_run_convergence", spark, tmp_path) == 1
