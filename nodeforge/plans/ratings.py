@@ -541,9 +541,12 @@ def link_loss(pairs: DataFrame, left: DataFrame, right: DataFrame, decoder, crit
 
     ``pairs`` has ``user_id``, ``film_id``, ``label`` and ``by``; ``left`` /
     ``right`` hold ``(user_id, vec)`` / ``(film_id, vec)``.  Decoder and
-    criterion are column functions, so they run inside the JVM plan.
+    criterion are column functions, so they run inside the JVM plan.  Vectors
+    are never broadcast: Spark takes an array for one number when it estimates
+    the size of a table.
     """
-    j = pairs.join(left.withColumnRenamed("vec", "_u"), "user_id").join(right.withColumnRenamed("vec", "_v"), "film_id")
+    j = pairs.join(left.withColumnRenamed("vec", "_u").hint("merge"), "user_id")
+    j = j.join(right.withColumnRenamed("vec", "_v").hint("merge"), "film_id")
     scored = j.withColumn("score", decoder(F.col("_u"), F.col("_v")))
     return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(criterion(F.col("score"), F.col("label").cast("double"))).alias("loss"))

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from nodeforge.plans import ratings, runs
 
 
@@ -111,3 +113,14 @@ def test_approx_energy_quantiles_within_rank_error(spark, base):
             lo, hi = np.searchsorted(v, est, side="left"), np.searchsorted(v, est, side="right")
             tol = max(1, len(v) / 10_000) + 1
             assert lo - tol <= q * len(v) <= hi + tol
+
+
+def test_link_loss_never_broadcasts_vectors(spark):
+    from nodeforge.plans.ratings import bce_with_logits_loss, dot_decoder, link_loss
+
+    vectors = spark.range(20).withColumn("vec", F.array(F.lit(1.0), F.lit(2.0)))
+    pairs = spark.range(20).selectExpr("id as user_id", "19 - id as film_id", "1 as label", "'train' as split")
+    sides = vectors.withColumnRenamed("id", "user_id"), vectors.withColumnRenamed("id", "film_id")
+    loss = link_loss(pairs, *sides, dot_decoder, bce_with_logits_loss)
+    assert loss.first()["n"] == 20
+    assert "BroadcastExchange" not in loss._jdf.queryExecution().toString()
