@@ -26,6 +26,18 @@ def distinct_words(words) -> F.Column:
     return F.array_distinct(F.filter(F.coalesce(words, F.array().cast("array<int>")), lambda w: w.isNotNull()))
 
 
+def word_vector(words) -> F.Column:
+    """0/1 vector of width ``N_WORDS`` with a 1 at each word; other indices are left out.
+
+    It is joined from runs of zeros between the sorted words, so each paper's
+    words are looked at once and not for every place.
+    """
+    known = F.array_sort(F.filter(distinct_words(words), lambda w: (w >= 0) & (w < N_WORDS)))
+    ends, starts = F.concat(known, F.array(F.lit(N_WORDS))), F.concat(F.array(F.lit(-1)), known)
+    runs = F.zip_with(ends, starts, lambda end, start: F.concat(F.array_repeat(F.lit(0.0), end - start - 1), F.array(F.lit(1.0))))
+    return F.slice(F.flatten(runs), 1, N_WORDS)  # without the one after the last zeros
+
+
 def paper_table(papers: DataFrame) -> DataFrame:
     """Papers with ``n_words`` (distinct word indices)."""
     return papers.withColumn("n_words", F.size(distinct_words(F.col("words"))))
@@ -82,9 +94,7 @@ def build_citation_graph(spark: SparkSession, base: str) -> DataFrame:
 def write_citation_graph(spark: SparkSession, base: str, out: str) -> None:
     """Write nodes (with 0/1 word vectors of width 1000), edges and dangling citations."""
     t = Tables(spark, base)
-    words = distinct_words(F.col("words"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(N_WORDS - 1)), lambda k: F.array_contains(words, k).cast("double"))
-    citation_nodes(t.papers, t.cites, vec.alias("x")).write.mode("overwrite").parquet(f"{out}/nodes")
+    citation_nodes(t.papers, t.cites, word_vector(F.col("words")).alias("x")).write.mode("overwrite").parquet(f"{out}/nodes")
     citation_edges(t.papers, t.cites).write.mode("overwrite").parquet(f"{out}/edges")
     dangling_cites(t.papers, t.cites).write.mode("overwrite").parquet(f"{out}/dangling")
 

@@ -124,3 +124,14 @@ def test_link_loss_never_broadcasts_vectors(spark):
     loss = link_loss(pairs, *sides, dot_decoder, bce_with_logits_loss)
     assert loss.first()["n"] == 20
     assert "BroadcastExchange" not in loss._jdf.queryExecution().toString()
+
+
+def test_word_vectors_have_a_one_at_each_word(spark):
+    from nodeforge.plans.citations import N_WORDS, word_vector
+
+    words = [None, [], [0], [999], [5, 3, 5, None, 4], [-1, 1000, 7], list(range(1000))]
+    rows = spark.createDataFrame([(w,) for w in words], "words array<int>").select("words", word_vector(F.col("words")).alias("x"))
+    for r in rows.collect():
+        assert r.x == [float(k in (r.words or [])) for k in range(N_WORDS)]
+    # words must not be read again for each of the places
+    assert "array_contains" not in rows._jdf.queryExecution().toString()
