@@ -135,3 +135,16 @@ def test_word_vectors_have_a_one_at_each_word(spark):
         assert r.x == [float(k in (r.words or [])) for k in range(N_WORDS)]
     # words must not be read again for each of the places
     assert "array_contains" not in rows._jdf.queryExecution().toString()
+
+
+def test_contact_graphs_read_the_atoms_once(spark, tmp_path):
+    from nodeforge.plans.structures import residue_graphs
+    from nodeforge.sources.tables import SCHEMAS
+
+    line = "ATOM      {0}  CA  ALA A   {0}       {0}.000   2.000   3.000  1.00  0.00           C"
+    lines = [("pdb/x.pdb", i, line.format(i)) for i in (1, 2, 3)]
+    spark.createDataFrame(lines, SCHEMAS["structure_lines"]).write.parquet(str(tmp_path / "structure_lines.parquet"))
+    parts = residue_graphs(spark, str(tmp_path))
+    assert (parts["nodes"].count(), parts["edges"].count()) == (3, 6)
+    for name in ("nodes", "edges"):
+        assert "InMemoryTableScan" in parts[name]._jdf.queryExecution().executedPlan().toString()
