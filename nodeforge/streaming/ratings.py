@@ -1,8 +1,9 @@
 """Rating streams: exact-repeat removal and late-aware daily counts per film.
 
-Files may arrive in any order, so no row is ever too old to count: the state
-that removes repeats keeps every distinct row.  It is kept on the executors'
-disks, split by the whole row, and saved with the stream's checkpoint.
+Files may arrive in any order, so no row is ever too old to count.  The state
+that removes repeats is the table of distinct rows itself: each batch adds a
+folder with its rows that no earlier folder holds.  Equal rows have equal
+times, so a batch is compared only with stored rows of its own time range.
 """
 
 from __future__ import annotations
@@ -19,15 +20,31 @@ LATE_SECONDS = 7 * 24 * 3600
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct rating row once, whatever the order of arrival."""
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
-    return stream.dropDuplicates(RATING_COLUMNS)
+def add_new_rows(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Add to ``table`` each distinct rating row of ``batch`` that no earlier batch added.
+
+    A batch has its own folder, which a repeated batch replaces.
+    """
+    rows = batch.select(*RATING_COLUMNS).distinct()
+    seen = read_if_written(batch.sparkSession, table)
+    if seen is not None:
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        time = F.col("received_at")
+        seen = seen.where((F.col("batch") < batch_id) & (time.isNull() | time.between(F.lit(first), F.lit(last)))).alias("seen")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in RATING_COLUMNS]
+        rows = rows.alias("new").join(seen, same, "left_anti")
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+
+def added_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All rows that a stream added to ``table``."""
+    found = read_if_written(spark, table)
+    return spark.createDataFrame([], SCHEMAS["ratings"]) if found is None else found.select(*RATING_COLUMNS)
 
 
 def dedup_ratings_stream(stream: DataFrame, out: str) -> None:
-    """Append-only sink of distinct rows; the checkpoint makes restarts neither lose nor repeat rows."""
-    writer = distinct_rows(stream).writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append")
+    """Append-only table of distinct rows; the checkpoint makes restarts neither lose nor repeat rows."""
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: add_new_rows(batch, batch_id, f"{out}/rows"))
     run_until_caught_up(writer, f"{out}/_checkpoint")
 
 
@@ -35,7 +52,7 @@ def stream_rating_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Distinct rating rows emitted once each by a checkpointed stream."""
     out = output_dir(spark, "stream_rating_dedup", base)
     dedup_ratings_stream(table_stream(spark, base, "ratings"), out)
-    return spark.read.parquet(f"{out}/rows").select(*RATING_COLUMNS)
+    return added_rows(spark, f"{out}/rows")
 
 
 STREAM_RATING_DEDUP_SQL = "select distinct * from ratings"
@@ -50,6 +67,12 @@ def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct rating row once, whatever the order of arrival."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    return stream.dropDuplicates(RATING_COLUMNS)
+
+
 def daily_counts_stream(stream: DataFrame, out: str) -> None:
     """Distinct timed rows split into counted and too-late outputs, one idempotent folder per batch."""
     rows = distinct_rows(stream.where(F.col("rated_at").isNotNull()))
@@ -74,10 +97,7 @@ def stream_film_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Ratings per film and day from a stream, rows arriving over seven days late set aside."""
     out = output_dir(spark, "stream_film_daily_counts", base)
     daily_counts_stream(table_stream(spark, base, "ratings"), out)
-    counted = read_if_written(spark, f"{out}/counted")
-    if counted is None:
-        counted = spark.createDataFrame([], SCHEMAS["ratings"])
-    return daily_counts(counted.select(*RATING_COLUMNS))
+    return daily_counts(added_rows(spark, f"{out}/counted"))
 
 
 STREAM_FILM_DAILY_COUNTS_SQL = """

@@ -10,7 +10,7 @@ from nodeforge.sources.structures import pdb_atoms
 from nodeforge.sources.tables import SCHEMAS, read_if_written
 from nodeforge.streaming.common import run_until_caught_up, table_stream
 from nodeforge.streaming.lines import stream_run_convergence, stream_structure_ingest
-from nodeforge.streaming.ratings import stream_film_daily_counts, stream_rating_dedup
+from nodeforge.streaming.ratings import add_new_rows, added_rows, stream_film_daily_counts, stream_rating_dedup
 
 
 def test_rating_streams_read_every_row_of_a_folder_newest_first(spark, tmp_path):
@@ -106,3 +106,12 @@ def test_runs_converge_over_all_new_files_in_one_batch(spark, tmp_path):
     written_in_three_files(spark, tmp_path, "run_lines", [("runs/a/energy.xvg", i, line) for i, line in enumerate(lines)])
     assert [(r.name, r.n_points, r.falling) for r in stream_run_convergence(spark, str(tmp_path)).collect()] == [("Potential", 8, True)]
     assert batches_of("stream_run_convergence", spark, tmp_path) == 1
+
+
+def test_a_repeated_batch_of_ratings_neither_loses_nor_repeats_rows(spark, tmp_path):
+    day, table = datetime(2020, 1, 1), str(tmp_path / "rows")
+    first = [(1, 1, 3.0, day, day), (1, 1, None, None, day), (1, 1, 3.0, day, day)]
+    second = [(1, 1, None, None, day), (2, 1, 4.0, day, day + timedelta(days=1)), (2, 1, 4.0, day, None)]
+    for batch_id, rows in [(0, first), (1, second), (1, second), (2, second)]:
+        add_new_rows(spark.createDataFrame(rows, SCHEMAS["ratings"]), batch_id, table)
+    assert sorted(map(str, added_rows(spark, table).collect())) == sorted(map(str, spark.createDataFrame({*first, *second}, SCHEMAS["ratings"]).collect()))
