@@ -17,7 +17,6 @@ from nodeforge.sources.tables import SCHEMAS, read_if_written
 from nodeforge.streaming.common import run_until_caught_up, table_stream
 
 LATE_SECONDS = 7 * 24 * 3600
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def add_new_rows(batch: DataFrame, batch_id: int, table: str) -> None:
@@ -67,23 +66,14 @@ def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct rating row once, whatever the order of arrival."""
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
-    return stream.dropDuplicates(RATING_COLUMNS)
-
-
 def daily_counts_stream(stream: DataFrame, out: str) -> None:
     """Distinct timed rows split into counted and too-late outputs, one idempotent folder per batch."""
-    rows = distinct_rows(stream.where(F.col("rated_at").isNotNull()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("late", is_late()).persist()
-        b.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(f"{out}/counted/batch={batch_id}")
-        b.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
-        b.unpersist()
+        add_new_rows(batch.where(~is_late()), batch_id, f"{out}/counted")
+        add_new_rows(batch.where(is_late()), batch_id, f"{out}/late")
 
-    run_until_caught_up(rows.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
+    run_until_caught_up(stream.where(F.col("rated_at").isNotNull()).writeStream.foreachBatch(handle), f"{out}/_checkpoint")
 
 
 def daily_counts(counted: DataFrame) -> DataFrame:
