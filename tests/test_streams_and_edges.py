@@ -9,7 +9,7 @@ from nodeforge.session import output_dir
 from nodeforge.sources.structures import pdb_atoms
 from nodeforge.sources.tables import SCHEMAS, read_if_written
 from nodeforge.streaming.common import run_until_caught_up, table_stream
-from nodeforge.streaming.lines import stream_run_convergence, stream_structure_ingest
+from nodeforge.streaming.lines import rebuild_convergence, stream_run_convergence, stream_structure_ingest
 from nodeforge.streaming.ratings import add_new_rows, added_rows, stream_film_daily_counts, stream_rating_dedup
 
 
@@ -115,3 +115,11 @@ def test_a_repeated_batch_of_ratings_neither_loses_nor_repeats_rows(spark, tmp_p
     for batch_id, rows in [(0, first), (1, second), (1, second), (2, second)]:
         add_new_rows(spark.createDataFrame(rows, SCHEMAS["ratings"]), batch_id, table)
     assert sorted(map(str, added_rows(spark, table).collect())) == sorted(map(str, spark.createDataFrame({*first, *second}, SCHEMAS["ratings"]).collect()))
+
+
+def test_energy_lines_are_parsed_once_for_convergence(spark):
+    lines = ['@ s0 legend "Potential"', *(f"{t}.0 {9 - t}.5" for t in range(8))]
+    table = spark.createDataFrame([("runs/a/energy.xvg", i, line) for i, line in enumerate(lines)], SCHEMAS["run_lines"])
+    name, converged, _ = next(iter(rebuild_convergence(table)))
+    assert name == "convergence" and converged.first().n_points == 8
+    assert "legend" not in converged._jdf.queryExecution().optimizedPlan().toString()
