@@ -27,8 +27,8 @@ def add_new_rows(batch: DataFrame, batch_id: int, table: str) -> None:
     rows = batch.select(*RATING_COLUMNS).distinct()
     seen = read_if_written(batch.sparkSession, table)
     if seen is not None:
-        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        time = F.col("received_at")
+        time = F.unix_micros("received_at")  # a number, which no time zone changes on its way
+        first, last = batch.agg(F.min(time), F.max(time)).first()
         seen = seen.where((F.col("batch") < batch_id) & (time.isNull() | time.between(F.lit(first), F.lit(last)))).alias("seen")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in RATING_COLUMNS]
         rows = rows.alias("new").join(seen, same, "left_anti")

@@ -1,5 +1,6 @@
 """Streams over folders whose files come in any order, and inputs at the edges."""
 
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -123,3 +124,17 @@ def test_energy_lines_are_parsed_once_for_convergence(spark):
     name, converged, _ = next(iter(rebuild_convergence(table)))
     assert name == "convergence" and converged.first().n_points == 8
     assert "legend" not in converged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_ratings_are_found_in_the_hour_that_clocks_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        # 02:30 in Berlin, before and after the clocks went back
+        rows = spark.sql("select 1L user_id, id film_id, 3D rating, t rated_at, t received_at from (select id, timestamp_seconds(1603585800 + 3600 * id) t from range(2))")
+        for batch_id in (0, 1):
+            add_new_rows(rows, batch_id, str(tmp_path / "rows"))
+        assert added_rows(spark, str(tmp_path / "rows")).count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
